@@ -22,7 +22,11 @@ def read_sql(name: str) -> str:
 def with_cleaned(body: str) -> str:
     """``body`` preceded by the cleaned feeds as CTEs ``tx``, ``sh`` and ``sellers``."""
     ctes = ",\n".join(f"{CTE_NAMES[n]} AS (\n{read_sql(n).strip()}\n)" for n in CLEANED)
-    return f"WITH {ctes}\n{body.strip()}"
+    lines = [ln for ln in body.strip().splitlines() if not ln.lstrip().startswith("--")]
+    text = "\n".join(lines).strip()
+    if text.upper().startswith("WITH "):
+        return f"WITH {ctes},\n{text[5:]}"
+    return f"WITH {ctes}\n{text}"
 
 
 def oracle_queries() -> dict[str, str]:
