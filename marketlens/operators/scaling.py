@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.session import cut_lineage
+from marketlens.session import materialize
 
 
 def minmax_scale(df: DataFrame, cols: dict[str, str]) -> DataFrame:
@@ -60,7 +60,7 @@ def global_rank(df: DataFrame, order: list[Column]) -> DataFrame:
 
     Distributed, with no single-partition window: rows are range-partitioned
     and sorted by ``order`` (hot values are split by the later sort keys),
-    materialised once in the checkpoint folder so the sampled range bounds
+    written once to the shared folder so the sampled range bounds
     cannot change between passes, counted per partition, and offset by the
     running total of earlier partitions.  Only the per-partition counts (one
     row per partition) are broadcast.
@@ -73,7 +73,7 @@ def global_rank(df: DataFrame, order: list[Column]) -> DataFrame:
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_mid", F.monotonically_increasing_id())
     )
-    fixed = cut_lineage(sorted_df)
+    fixed = materialize(sorted_df, "ranked")
     counts = fixed.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_mid").alias("_first"))
     offsets = counts.select(
         "_pid",
@@ -117,17 +117,23 @@ def _nearest(point: list[str], k: int) -> Column:
     return best.cast("long")
 
 
-def _centroids_row(points: DataFrame, features: list[str], k: int, assign: str) -> DataFrame:
-    """One row holding every centroid's coordinates as ``_c{j}_{d}``; an empty
-    cluster keeps a null centroid."""
-    sums = points.groupBy(assign).agg(*[F.avg(f).alias(f"_m{d}") for d, f in enumerate(features)])
-    return sums.agg(
-        *[
-            F.max(F.when(F.col(assign) == j, F.col(f"_m{d}"))).alias(f"_c{j}_{d}")
-            for j in range(k)
-            for d in range(len(features))
-        ]
-    )
+def _nearest_col(point: list[str], prefix: str, k: int) -> Column:
+    """Index of the nearest of ``k`` centroids held in columns ``{prefix}{j}_{d}``;
+    ties go to the lowest index."""
+    def dist(j: int) -> Column:
+        acc = None
+        for d, p in enumerate(point):
+            diff = F.col(p) - F.col(f"{prefix}{j}_{d}")
+            acc = diff * diff if acc is None else acc + diff * diff
+        return acc
+
+    best_d, best = dist(0), F.lit(0)
+    for j in range(1, k):
+        dj = dist(j)
+        closer = dj < best_d
+        best = F.when(closer, F.lit(j)).otherwise(best)
+        best_d = F.when(closer, dj).otherwise(best_d)
+    return best.cast("long")
 
 
 def kmeans_from_partition(
@@ -140,42 +146,60 @@ def kmeans_from_partition(
 ) -> DataFrame:
     """Lloyd's k-means started from an existing partition ``initial`` (0..k-1).
 
-    Each round recomputes the centroids as cluster means (a k-row aggregate,
-    broadcast as one row) and moves every point to its nearest centroid; it
-    stops when no point moves, i.e. at a fixed point.  No round can raise the
-    total within-cluster squared distance, so the result is never worse than
-    the starting partition.  A cluster that empties is re-seeded with the
-    point farthest from its own centroid, which lowers the total further.
-    Each round is materialised in the checkpoint folder, so lineage stays
-    one round long.
+    Each round is one aggregate pass over the points: it assigns every point
+    to the nearest current centroid, sums the new clusters, and counts the
+    points whose assignment differs from the previous round's.  The k
+    current and previous centroids travel as one broadcast row (k x d
+    numbers, a fixed bound), so every round runs the same plan on new data
+    and no round adds lineage.  The loop stops at a fixed point: no point
+    moves, the centroids are the means of their clusters and every point is
+    nearest to its own centroid.  No round can raise the total within-cluster
+    squared distance, so the result is never worse than the starting
+    partition.  A cluster that empties is re-seeded with the point farthest
+    from its centroid, which lowers the total further.
     """
-    dims = range(len(features))
-    current = cut_lineage(points.withColumn(out, F.col(initial).cast("long")))
+    spark = points.sparkSession
+    dims = len(features)
+    fixed = materialize(points, "kmeans-points")
+    cols = [f"_c{j}_{d}" for j in range(k) for d in range(dims)] + [f"_p{j}_{d}" for j in range(k) for d in range(dims)]
+    cent_schema = ", ".join(f"{c} double" for c in cols)
+    assign, prev = _nearest_col(features, "_c", k), _nearest_col(features, "_p", k)
+
+    def sums(assignment: Column, previous: Column, cents: DataFrame | None):
+        frame = fixed if cents is None else fixed.crossJoin(F.broadcast(cents))
+        aggs = [F.count_if(previous != assignment).alias("_moved")]
+        for j in range(k):
+            hit = assignment == F.lit(j)
+            aggs.append(F.count_if(hit).alias(f"_n{j}"))
+            aggs += [F.sum(F.when(hit, F.col(f))).alias(f"_s{j}_{d}") for d, f in enumerate(features)]
+        row = frame.agg(*aggs).first()
+        sizes = [int(row[f"_n{j}"]) for j in range(k)]
+        means = [[float(row[f"_s{j}_{d}"]) / sizes[j] if sizes[j] else 0.0 for d in range(dims)] for j in range(k)]
+        return int(row["_moved"]), means, sizes
+
+    start = F.col(initial).cast("long")
+    _, cents, sizes = sums(start, start, None)
+    prev_cents = cents
     for _ in range(max_rounds):
-        cent = _centroids_row(current, features, k, out)
-        row = cent.first()
-        empty = [j for j in range(k) if row[f"_c{j}_0"] is None]
-        if empty:
-            own = F.lit(0.0)
-            for j in range(k):
-                own = F.when(F.col(out) == j, _sq_dist(features, [f"_c{j}_{d}" for d in dims])).otherwise(own)
-            far = (
-                current.crossJoin(F.broadcast(cent))
-                .withColumn("_own", own)
-                .orderBy(F.col("_own").desc(), *[F.col(f) for f in features])
-                .limit(len(empty))
-                .select(*features)
-                .collect()
-            )
-            for j, seed in zip(empty, far):
+        empty = [j for j in range(k) if sizes[j] == 0]
+        for j in empty:
+            live = [i for i in range(k) if sizes[i] and i not in empty]
+            row = spark.createDataFrame([tuple(v for c in cents for v in c) + tuple(v for c in cents for v in c)], cent_schema)
+            own = F.lit(None).cast("double")
+            for i in live:
+                dist = None
                 for d, f in enumerate(features):
-                    cent = cent.withColumn(f"_c{j}_{d}", F.lit(float(seed[f])))
-        moved = current.crossJoin(F.broadcast(cent)).withColumn("_next", _nearest(features, k))
-        nxt = cut_lineage(
-            moved.select(*[c for c in current.columns if c != out], F.col(out).alias("_prev"), F.col("_next").alias(out))
+                    diff = F.col(f) - F.col(f"_c{i}_{d}")
+                    dist = diff * diff if dist is None else dist + diff * diff
+                own = F.when(assign == F.lit(i), dist).otherwise(own)
+            seed = fixed.crossJoin(F.broadcast(row)).orderBy(own.desc_nulls_last(), *features).select(*features).first()
+            cents[j] = [float(seed[f]) for f in features]
+            sizes[j] = 1
+        row = spark.createDataFrame(
+            [tuple(v for c in cents for v in c) + tuple(v for c in prev_cents for v in c)], cent_schema
         )
-        changes = nxt.filter(F.col("_prev") != F.col(out)).count()
-        current = nxt.drop("_prev")
-        if changes == 0 and not empty:
-            return current
+        moved, new_cents, sizes = sums(assign, prev, row)
+        if moved == 0 and not empty:
+            return fixed.crossJoin(F.broadcast(row)).withColumn(out, assign).drop(*cols)
+        prev_cents, cents = cents, new_cents
     raise RuntimeError(f"k-means did not reach a fixed point in {max_rounds} rounds")

@@ -58,7 +58,13 @@ def run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/marketlens/{job}/{stamp}-{uuid.uuid4().hex[:10]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (reliable checkpoint)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as Parquet in a new folder of the shared folder and read it back.
+
+    Cuts the lineage (a lost executor re-reads the files instead of
+    recomputing the plan) and fixes the rows, so a nondeterministic step
+    such as sampled range bounds is evaluated exactly once.
+    """
+    path = run_dir(df.sparkSession, f"stage-{name}")
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
