@@ -1,6 +1,9 @@
 """The nightly batch run: validate, clean, load, summarise, score, publish.
 
-Steps run in order; each writes its output to its own folder of the run
+Steps run in dependency order; independent steps (the three cleanings;
+scoring beside the warehouse load) are submitted as concurrent Spark jobs
+from separate threads, so the cluster's slots are shared between them.
+Each step writes its output to its own folder of the run
 (Parquet, overwritten as a whole) and is skipped on a restart when that
 output is already complete.  A restart after a failed step therefore
 resumes from that step, and rerunning a finished step cannot duplicate rows.
@@ -12,6 +15,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -64,27 +68,38 @@ def nightly_batch_run(spark: SparkSession, data_dir: str, root: str | None = Non
         log.warning("%d upload notices are invalid; the run continues", invalid)
 
     paths = {feed: f"{root}/lake/{feed}" for feed in FEEDS}
-    for feed, table in FEEDS.items():
-        _step(spark, f"clean_{feed}", paths[feed], lambda feed=feed, table=table: lake.clean_feed_to_lake(
-            spark, table_path(data_dir, table), cleaning.FEEDS[feed], paths[feed]))
-    clean = {feed: lake.read_clean(spark, p, feed) for feed, p in paths.items()}
 
-    _step(spark, "load_staging", f"{root}/steps/load_staging", lambda: (
-        wh.staging_load(clean).write.mode("overwrite").parquet(f"{root}/steps/load_staging")))
+    def clean_one(feed: str) -> None:
+        _step(spark, f"clean_{feed}", paths[feed], lambda: lake.clean_feed_to_lake(
+            spark, table_path(data_dir, FEEDS[feed]), cleaning.FEEDS[feed], paths[feed]))
+
+    with ThreadPoolExecutor(max_workers=len(FEEDS)) as pool:
+        for done in [pool.submit(clean_one, feed) for feed in FEEDS]:
+            done.result()
+    clean = {feed: lake.read_clean(spark, p, feed) for feed, p in paths.items()}
 
     summary_path = f"{root}/steps/daily_summary"
+    scores_path, segments_path = f"{root}/scores/seller_scores", f"{root}/scores/user_segments"
 
-    def refresh() -> None:
-        n = wh.refresh_summary(reports.daily_summary(clean["transactions"], clean["shipments"]))
-        spark.createDataFrame([(n,)], "rows long").write.mode("overwrite").parquet(summary_path)
+    def load_then_refresh() -> None:
+        _step(spark, "load_staging", f"{root}/steps/load_staging", lambda: (
+            wh.staging_load(clean).write.mode("overwrite").parquet(f"{root}/steps/load_staging")))
 
-    _step(spark, "refresh_summary", summary_path, refresh)
+        def refresh() -> None:
+            n = wh.refresh_summary(reports.daily_summary(clean["transactions"], clean["shipments"]))
+            spark.createDataFrame([(n,)], "rows long").write.mode("overwrite").parquet(summary_path)
 
-    scores_path, segments_path = f"{root}/scores/seller_scores", f"{root}/scores/user_segments"
-    _step(spark, "score_sellers", scores_path, lambda: write_compact(
-        scoring.seller_scores(scoring.seller_features(clean["transactions"], clean["sellers"])), scores_path))
-    _step(spark, "segment_buyers", segments_path, lambda: write_compact(
-        scoring.user_segments(clean["transactions"]), segments_path))
+        _step(spark, "refresh_summary", summary_path, refresh)
+
+    def score_then_segment() -> None:
+        _step(spark, "score_sellers", scores_path, lambda: write_compact(
+            scoring.seller_scores(scoring.seller_features(clean["transactions"], clean["sellers"])), scores_path))
+        _step(spark, "segment_buyers", segments_path, lambda: write_compact(
+            scoring.user_segments(clean["transactions"]), segments_path))
+
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        for done in [pool.submit(load_then_refresh), pool.submit(score_then_segment)]:
+            done.result()
     scores = spark.read.schema(schemas.SELLER_SCORES).parquet(scores_path)
     segments = spark.read.schema(schemas.USER_SEGMENTS).parquet(segments_path)
     _step(spark, "publish_scores", f"{root}/steps/publish_scores", lambda: (
