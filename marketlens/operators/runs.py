@@ -34,23 +34,26 @@ def run_step_status(log: DataFrame) -> DataFrame:
     exited = F.col("type").isin(EXITED)
     failed = F.col("type").isin(FAILED)
     w = Window.partitionBy("run_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    with_current = ev.withColumn("_current", F.last(F.when(entered, F.col("step")), ignorenulls=True).over(w))
+    # The step of the latest entered event, even when that event names no step.
+    entered_step = F.when(entered, F.struct(F.col("step").alias("s")))
+    with_current = ev.withColumn("_current", F.last(entered_step, ignorenulls=True).over(w).getField("s"))
     touches = with_current.select(
         "run_id",
         "seq",
         F.when(entered | exited, F.col("step")).when(failed, F.col("_current")).alias("_target"),
         F.when(entered, F.lit("running")).when(exited, F.lit("success")).when(failed, F.lit("failed")).alias("_status"),
-        F.when(entered, F.col("step")).alias("_entered_step"),
+        F.when(entered, F.struct(F.col("step").alias("s"))).alias("_entered_step"),
         F.when(entered | exited, F.col("step")).alias("_named"),
-    ).filter(F.col("_target").isNotNull() & F.col("_status").isNotNull())
-    per_step = touches.groupBy("run_id", F.col("_target").alias("step")).agg(
+    )
+    steps = touches.filter(F.col("_target").isNotNull() & F.col("_status").isNotNull())
+    per_step = steps.groupBy("run_id", F.col("_target").alias("step")).agg(
         F.max_by("_status", "seq").alias("status"),
         F.max(F.col("_named").isNotNull()).alias("_named"),
     ).filter(F.col("_named"))
     current = (
         touches.filter(F.col("_entered_step").isNotNull())
         .groupBy("run_id")
-        .agg(F.max_by("_entered_step", "seq").alias("current_step"))
+        .agg(F.max_by("_entered_step", "seq").getField("s").alias("current_step"))
     )
     return per_step.join(current, "run_id", "left").select("run_id", "step", "status", "current_step")
 

@@ -180,7 +180,7 @@ def kmeans_from_partition(
     start = F.col(initial).cast("long")
     _, cents, sizes = sums(start, start, None)
     prev_cents = cents
-    for _ in range(max_rounds):
+    for rnd in range(max_rounds):
         empty = [j for j in range(k) if sizes[j] == 0]
         for j in empty:
             live = [i for i in range(k) if sizes[i] and i not in empty]
@@ -198,7 +198,8 @@ def kmeans_from_partition(
         row = spark.createDataFrame(
             [tuple(v for c in cents for v in c) + tuple(v for c in prev_cents for v in c)], cent_schema
         )
-        moved, new_cents, sizes = sums(assign, prev, row)
+        # The first round compares with the starting partition itself.
+        moved, new_cents, sizes = sums(assign, start if rnd == 0 else prev, row)
         if moved == 0 and not empty:
             return fixed.crossJoin(F.broadcast(row)).withColumn(out, assign).drop(*cols)
         prev_cents, cents = cents, new_cents
