@@ -166,7 +166,8 @@ def metric_store(spark: SparkSession, store_dir: str, earlier_items: DataFrame |
 def metric_expiry(items: DataFrame, now: str | dt.datetime) -> DataFrame:
     """Items still unexpired at ``now``: ``ttl`` (epoch seconds) after ``now``."""
     now_ts = F.lit(now).try_cast("timestamp") if isinstance(now, str) else F.lit(now).cast("timestamp")
-    return items.filter(F.col("ttl") > F.unix_seconds(now_ts)).select("pk", "sk", "value", "ttl")
+    live = items.filter(F.col("ttl") > F.unix_seconds(now_ts)).select("pk", "sk", "value", "ttl")
+    return live.dropDuplicates(["pk", "sk"])
 
 
 def realtime_metrics(store: DataFrame, date: str | None = None, hour: str | None = None) -> DataFrame:

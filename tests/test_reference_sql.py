@@ -17,9 +17,14 @@ PARAMS = {
     "daily_gmv": {"start_date": "2026-01-01", "end_date": "2026-06-30"},
     "sales_by_seller": {"start_date": "2026-04-01", "end_date": "2026-06-30"},
     "funnel_stage_counts": {"date": "2026-06-27", "platform": "ALL"},
+    "sales_by_dimension": {"start_date": "2026-01-01", "end_date": "2026-06-30", "group_by": "province"},
+    "metric_expiry": {"now": "2026-06-23T12:00:00Z"},
+    "recommend_sellers": {"segment": None, "limit": 20},
+    "recommend_users": {"segment": "LOYAL", "limit": 20},
 }
 ORDERED = {"daily_gmv", "category_performance", "province_share", "session_funnel", "funnel_stage_counts",
-           "top_sellers", "sales_by_seller"}
+           "top_sellers", "sales_by_seller", "sales_by_dimension", "user_segment_summary",
+           "recommend_sellers", "seller_segment_summary", "recommend_users"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
