@@ -303,3 +303,20 @@ def user_segment_summary(segments: DataFrame) -> DataFrame:
 def segment_distribution(df: DataFrame) -> DataFrame:
     """Rows per segment label, sorted by label."""
     return df.groupBy("segment_label").count().orderBy("segment_label")
+
+
+def tier_performance(scores: DataFrame, seller_view: DataFrame) -> DataFrame:
+    """Per seller tier: sellers, completed revenue and orders, mean score and the band mix.
+
+    Shows whether the tier a seller holds tracks how it performs.
+    """
+    sales = seller_view.select("seller_id", "total_transactions", "total_revenue")
+    joined = scores.select("seller_id", "tier", "composite_score", "segment_label").join(sales, "seller_id", "left")
+    bands = [label for label, _ in schemas.SELLER_BANDS] + [schemas.SELLER_DEFAULT_BAND]
+    return joined.groupBy("tier").agg(
+        F.count(F.lit(1)).cast("long").alias("sellers"),
+        F.coalesce(F.sum("total_revenue"), F.lit(0)).cast("decimal(32,2)").alias("completed_revenue"),
+        F.coalesce(F.sum("total_transactions"), F.lit(0)).cast("long").alias("completed_orders"),
+        F.avg("composite_score").alias("avg_composite_score"),
+        *[F.count_if(F.col("segment_label") == F.lit(b)).cast("long").alias(f"{b.lower()}_sellers") for b in bands],
+    ).orderBy(F.col("completed_revenue").desc(), F.col("tier").asc_nulls_last())

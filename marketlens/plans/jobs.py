@@ -302,6 +302,24 @@ def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.seller_scorecard(scores, reports.view_top_sellers(tx, sellers))
 
 
+def segment_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows per segment label of the seller scores and of the buyer segments."""
+    tx = cleaned(spark, data_dir, "transactions")
+    sellers = scoring.segment_distribution(_seller_scores_plan(spark, data_dir)).select(
+        F.lit("seller_scores").alias("dataset"), "segment_label", F.col("count").cast("long").alias("rows"))
+    buyers = scoring.segment_distribution(scoring.user_segments(tx)).select(
+        F.lit("user_segments").alias("dataset"), "segment_label", F.col("count").cast("long").alias("rows"))
+    return sellers.unionByName(buyers)
+
+
+def seller_tier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sellers, completed sales, mean score and band mix per seller tier."""
+    tx = cleaned(spark, data_dir, "transactions")
+    sellers = cleaned(spark, data_dir, "sellers")
+    scores = scoring.seller_scores(scoring.seller_features(tx, sellers))
+    return scoring.tier_performance(scores, reports.view_top_sellers(tx, sellers))
+
+
 # ---------------------------------------------------------------- run history
 
 def run_step_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,6 +340,10 @@ def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     return decode.stream_dead_letters(stream_records(spark, data_dir))
 
 
+def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return decode.dead_letter_summary(stream_dead_letters(spark, data_dir))
+
+
 def hourly_purchase_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.hourly_purchase_metrics(decode_stream_events(spark, data_dir))
 

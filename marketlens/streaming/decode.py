@@ -106,3 +106,16 @@ def decode_stream_events(records: DataFrame) -> DataFrame:
 def stream_dead_letters(records: DataFrame) -> DataFrame:
     """Deduplicated records that cannot be decoded, with their reason."""
     return dead_letter_records(distinct_records(records))
+
+
+def dead_letter_summary(dead: DataFrame) -> DataFrame:
+    """Dead letters per arrival hour (UTC) and reason, to watch producer health without payloads."""
+    return (
+        dead.groupBy(
+            utc_date_text(F.col("arrival_ts")).alias("arrival_date"),
+            utc_hour_text(F.col("arrival_ts")).alias("arrival_hour"),
+            "reason",
+        )
+        .agg(F.count(F.lit(1)).cast("long").alias("records"))
+        .orderBy("arrival_date", "arrival_hour", "reason")
+    )

@@ -318,3 +318,52 @@ def test_no_python_udfs_in_plans(spark, data_dir):
         job = getattr(jobs, name)
         plan = job(spark, data_dir)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
+
+
+def test_quantile_plan_has_no_single_partition_window_over_rows(spark, data_dir):
+    tx = jobs.cleaned(spark, data_dir, "transactions")
+    from marketlens.operators import scoring
+
+    df = scaling.quantile_bucket(scoring.rfm_scores(scoring.rfm_features(tx)), [F.col("rfm_score").desc(), F.col("user_id")], 4, "b")
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    # The only global window ranks one count per partition, not the rows themselves.
+    assert "ntile" not in plan
+    assert df.count() == scoring.rfm_features(tx).count()
+
+
+def test_lake_date_range_prunes_partitions(spark, odd_dir):
+    from marketlens.plans import lake
+
+    clean = jobs.clean_transactions_feed(spark, odd_dir)
+    path = clean.inputFiles()[0].split("/_year=")[0]
+    ranged = lake.date_range_filter(spark.read.parquet(path), "2026-03-01", "2026-03-31")
+    plan = ranged._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(_year" in plan or "PartitionFilters: [" in plan and "_year" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    dates = {r["order_date"] for r in ranged.select("order_date").distinct().collect()}
+    assert dates and all(dt.date(2026, 3, 1) <= d <= dt.date(2026, 3, 31) for d in dates)
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_dead_letter_summary_matches_python(spark, request, folder):
+    d = _dir(request, folder)
+    recs = {r["sequence_number"]: r for r in _rows(f"{d}/stream_records.parquet")}
+    counts = {}
+    for r in recs.values():
+        ev, reason = _decode(r)
+        if ev is None:
+            at = r["arrival_ts"].astimezone(dt.timezone.utc)
+            key = (at.strftime("%Y-%m-%d"), at.strftime("%H"), reason)
+            counts[key] = counts.get(key, 0) + 1
+    got = [tuple(r) for r in jobs.dead_letter_summary(spark, d).collect()]
+    assert_same_rows(got, [(*k, v) for k, v in counts.items()], "dead_letter_summary")
+
+
+def test_segment_distribution_counts_every_row(spark, data_dir):
+    dist = {(r["dataset"], r["segment_label"]): r["rows"] for r in jobs.segment_distribution(spark, data_dir).collect()}
+    n_buyers = jobs.rfm_features(spark, data_dir).count()
+    n_sellers = jobs.seller_features(spark, data_dir).count()
+    assert sum(v for (ds, _), v in dist.items() if ds == "user_segments") == n_buyers
+    assert sum(v for (ds, _), v in dist.items() if ds == "seller_scores") == n_sellers
+    buyer_sizes = sorted(v for (ds, _), v in dist.items() if ds == "user_segments")
+    assert buyer_sizes[-1] - buyer_sizes[0] <= 1
