@@ -6,11 +6,15 @@ size bound of one row), never collected into driver-side loops over data.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.session import materialize
 
+log = logging.getLogger("marketlens.scaling")
+
 
 def minmax_scale(df: DataFrame, cols: dict[str, str]) -> DataFrame:
     """Adds ``out = (x - min) / (max - min)`` for each ``x -> out`` in ``cols``.
@@ -167,9 +171,11 @@ def kmeans_from_partition(
 
     def sums(assignment: Column, previous: Column, cents: DataFrame | None):
         frame = fixed if cents is None else fixed.crossJoin(F.broadcast(cents))
-        aggs = [F.count_if(previous != assignment).alias("_moved")]
+        # Assign once per point in a projection; the aggregates then read plain columns.
+        frame = frame.select(*features, assignment.alias("_a"), previous.alias("_b"))
+        aggs = [F.count_if(F.col("_b") != F.col("_a")).alias("_moved")]
         for j in range(k):
-            hit = assignment == F.lit(j)
+            hit = F.col("_a") == F.lit(j)
             aggs.append(F.count_if(hit).alias(f"_n{j}"))
             aggs += [F.sum(F.when(hit, F.col(f))).alias(f"_s{j}_{d}") for d, f in enumerate(features)]
         row = frame.agg(*aggs).first()
@@ -200,6 +206,7 @@ def kmeans_from_partition(
         )
         # The first round compares with the starting partition itself.
         moved, new_cents, sizes = sums(assign, start if rnd == 0 else prev, row)
+        log.info("k-means round %d: %d points moved", rnd + 1, moved)
         if moved == 0 and not empty:
             return fixed.crossJoin(F.broadcast(row)).withColumn(out, assign).drop(*cols)
         prev_cents, cents = cents, new_cents

@@ -25,7 +25,7 @@ from marketlens.plans import lake
 from marketlens.plans.warehouse import Warehouse
 from marketlens.session import run_dir
 from marketlens.sources import catalog
-from marketlens.sources.feeds import read_feed, read_typed, table_path
+from marketlens.sources.feeds import read_feed, read_typed, spread_small_scan, table_path
 from marketlens.sources.sinks import write_compact
 from marketlens.streaming import decode, metrics, store
 
@@ -51,7 +51,7 @@ def user_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_typed(spark, table_path(data_dir, "stream_records"), schemas.STREAM_RECORDS)
+    return spread_small_scan(read_typed(spark, table_path(data_dir, "stream_records"), schemas.STREAM_RECORDS))
 
 
 def metric_items(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,13 +35,28 @@ def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has task slots.
+
+    A single Parquet row group or an unsplittable file is read by one task,
+    which would then do all the text parsing alone.  Such a scan is spread
+    round-robin over the task slots first; a scan with enough splits (any
+    large dataset) is left as it is, so this never adds a shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """A raw feed at ``path`` with the all-text ``schema``; CSV or Parquet by extension."""
     if path.lower().rstrip("/").endswith(".csv"):
-        return csv_scan(spark, path, schema)
+        return spread_small_scan(csv_scan(spark, path, schema))
     df = parquet_scan(spark, path, schema)
     # Parquet uploads may carry typed columns; the cleaning jobs expect text.
-    return df.select([F.col(f.name).cast("string").alias(f.name) for f in schema.fields])
+    typed = df.select([F.col(f.name).cast("string").alias(f.name) for f in schema.fields])
+    return spread_small_scan(typed)
 
 
 def read_raw_transactions(spark: SparkSession, path: str) -> DataFrame:
