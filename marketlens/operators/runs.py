@@ -7,9 +7,11 @@ once; each run's events apply in ``seq`` order.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import materialize
+
 ENTERED = ["TaskStateEntered", "ParallelStateEntered"]
 EXITED = ["TaskStateExited", "ParallelStateExited"]
 FAILED = ["TaskFailed", "ExecutionFailed"]
@@ -20,23 +22,68 @@ def distinct_events(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(["run_id", "seq"])
 
 
+def carry_forward(df: DataFrame, group: str, order: str, value: Column, out: str) -> DataFrame:
+    """Adds ``out``: the latest non-null ``value`` so far within ``group``, in ``order``.
+
+    A running ``last(ignorenulls)`` that also splits a hot group: rows are
+    range-partitioned on ``(group, order)`` (so one group may span several
+    partitions), written once, and scanned per (partition, group).  Each
+    partition then receives the value carried out of earlier partitions of
+    its first group, computed from one summary row per partition.
+    """
+    spark = df.sparkSession
+    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+    staged = materialize(
+        df.withColumn("_v", value)
+        .repartitionByRange(parts, F.col(group), F.col(order))
+        .withColumn("_pid", F.spark_partition_id()),
+        "carry",
+    )
+    within = Window.partitionBy("_pid", group).orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = staged.withColumn("_local", F.last("_v", ignorenulls=True).over(within))
+    # One row per partition: its first and last group, and the last value of its last group.
+    summary = staged.groupBy("_pid").agg(
+        F.min(group).alias("_first"),
+        F.max(group).alias("_last"),
+        F.max_by(F.struct(F.col(group).alias("g"), F.col(order).alias("o"), F.col("_v").alias("v")),
+                 F.when(F.col("_v").isNotNull(), F.struct(F.col(group), F.col(order)))).alias("_tail"),
+    )
+    tail = F.when(F.col("_tail.g") == F.col("_last"), F.col("_tail.v"))
+    # Bounded work: one row per partition.  A group's partitions are contiguous,
+    # so the carry into partition p is the running last value of the group that
+    # ends partition p-1, when that group is also the first group of p.
+    by_group = Window.partitionBy("_last").orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    running = summary.select("_pid", "_first", "_last", F.last(tail, ignorenulls=True).over(by_group).alias("_cum"))
+    previous = Window.orderBy("_pid")
+    carries = running.select(
+        "_pid",
+        "_first",
+        F.when(F.lag("_last").over(previous) == F.col("_first"), F.lag("_cum").over(previous)).alias("_carry"),
+    )
+    joined = local.join(F.broadcast(carries), "_pid")
+    filled = F.coalesce(F.col("_local"), F.when(F.col(group) == F.col("_first"), F.col("_carry")))
+    return joined.withColumn(out, filled).drop("_v", "_pid", "_local", "_first", "_carry")
+
+
 def run_step_status(log: DataFrame) -> DataFrame:
     """Latest status of every step of every run, and each run's current step.
 
     Entered sets a step ``running`` and makes it current; exited sets it
     ``success``; a failure marks the run's current step ``failed``.  The
-    current step at each event is a running ``last(ignorenulls)`` over the
-    run's events in ``seq`` order; each step's status is then the status of
-    its latest event (``max_by``), an aggregate that combines map-side.
+    current step at each event is carried forward over the run's events in
+    ``seq`` order (:func:`carry_forward`, which also splits a run holding a
+    large share of the log); each step's status is then the status of its
+    latest event (``max_by``), an aggregate that combines map-side.
     """
     ev = distinct_events(log).select("run_id", "seq", "type", "step")
     entered = F.col("type").isin(ENTERED)
     exited = F.col("type").isin(EXITED)
     failed = F.col("type").isin(FAILED)
-    w = Window.partitionBy("run_id").orderBy("seq").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     # The step of the latest entered event, even when that event names no step.
     entered_step = F.when(entered, F.struct(F.col("step").alias("s")))
-    with_current = ev.withColumn("_current", F.last(entered_step, ignorenulls=True).over(w).getField("s"))
+    with_current = carry_forward(ev, "run_id", "seq", entered_step, "_current_s").withColumn(
+        "_current", F.col("_current_s").getField("s")
+    )
     touches = with_current.select(
         "run_id",
         "seq",

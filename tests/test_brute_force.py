@@ -367,3 +367,28 @@ def test_segment_distribution_counts_every_row(spark, data_dir):
     assert sum(v for (ds, _), v in dist.items() if ds == "seller_scores") == n_sellers
     buyer_sizes = sorted(v for (ds, _), v in dist.items() if ds == "user_segments")
     assert buyer_sizes[-1] - buyer_sizes[0] <= 1
+
+
+@pytest.mark.parametrize("parts", ["2", "8"])
+def test_run_step_status_splits_a_hot_run(spark, parts):
+    # Made-up run log: one run holds most events and spans several range partitions.
+    rng = random.Random(7)
+    types = ["TaskStateEntered", "TaskStateExited", "TaskFailed", "ParallelStateEntered", "ExecutionFailed", "Other"]
+    rows, t0 = [], dt.datetime(2026, 1, 1)
+    for run, n in (("a", 5), ("hot", 400), ("b", 7), ("c", 1)):
+        for seq in range(1, n + 1):
+            typ = rng.choice(types)
+            step = None if typ in ("TaskFailed", "ExecutionFailed") else rng.choice(["S1", "S2", "S3", None])
+            rows.append((run, seq, t0 + dt.timedelta(seconds=seq), typ, step))
+    rows += rows[:20]
+    log = spark.createDataFrame(rows, "run_id string, seq long, event_time timestamp, type string, step string")
+    from marketlens.operators import runs
+
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", parts)
+    try:
+        got = [tuple(r) for r in runs.run_step_status(log).collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    as_dicts = [dict(zip(["run_id", "seq", "event_time", "type", "step"], r)) for r in rows]
+    assert_same_rows(got, _fold_runs(as_dicts), "hot run")
