@@ -392,3 +392,32 @@ def test_run_step_status_splits_a_hot_run(spark, parts):
         spark.conf.set("spark.sql.shuffle.partitions", old)
     as_dicts = [dict(zip(["run_id", "seq", "event_time", "type", "step"], r)) for r in rows]
     assert_same_rows(got, _fold_runs(as_dicts), "hot run")
+
+
+def test_csv_upload_cleans_like_parquet(spark, odd_dir, tmp_path):
+    from marketlens.operators import cleaning
+    from marketlens.sources.feeds import read_feed
+    from marketlens import schemas
+
+    raw = spark.read.parquet(f"{odd_dir}/raw_shipments.parquet")
+    csv_path = str(tmp_path / "shipments.csv")
+    raw.coalesce(1).write.option("header", "true").option("quote", '"').option("escape", '"') \
+        .option("nullValue", None).option("emptyValue", "").csv(csv_path)
+    files = [p for p in (tmp_path / "shipments.csv").glob("*.csv")]
+    via_csv = cleaning.clean_shipments(read_feed(spark, str(files[0]), schemas.RAW_SHIPMENTS)).drop("etl_timestamp")
+    via_parquet = cleaning.clean_shipments(read_feed(spark, f"{odd_dir}/raw_shipments.parquet", schemas.RAW_SHIPMENTS)).drop("etl_timestamp")
+    # CSV cannot tell an empty string from a missing value; compare the rows whose ids are present.
+    keep = F.col("shipment_id").isNotNull()
+    assert_same_rows([tuple(r) for r in via_csv.filter(keep).collect()],
+                     [tuple(r) for r in via_parquet.filter(keep).collect()], "csv upload")
+
+
+def test_stream_decoding_ignores_session_time_zone(spark, odd_dir):
+    utc = [tuple(r) for r in jobs.decode_stream_events(spark, odd_dir).select("sequence_number", "event_date", "event_hour").collect()]
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Jakarta")
+    try:
+        local = [tuple(r) for r in jobs.decode_stream_events(spark, odd_dir).select("sequence_number", "event_date", "event_hour").collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert_same_rows(local, utc, "time zone")
