@@ -21,6 +21,7 @@ PARAMS = {
     "metric_expiry": {"now": "2026-06-23T12:00:00Z"},
     "recommend_sellers": {"segment": None, "limit": 20},
     "recommend_users": {"segment": "LOYAL", "limit": 20},
+    "user_funnel": {"date": "2026-06-27", "platform": "ALL"},
 }
 ORDERED = {"daily_gmv", "category_performance", "province_share", "session_funnel", "funnel_stage_counts",
            "top_sellers", "sales_by_seller", "sales_by_dimension", "user_segment_summary",
