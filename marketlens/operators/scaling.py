@@ -90,15 +90,19 @@ def global_rank(df: DataFrame, order: list[Column]) -> DataFrame:
     return ranked.drop("_pid", "_mid", "_first", "_before")
 
 
-def quantile_bucket(df: DataFrame, order: list[Column], n: int, out: str = "bucket") -> DataFrame:
-    """Exact equal-sized buckets 0..n-1 by a total ``order``, like ``ntile(n) - 1``."""
+def quantile_bucket(
+    df: DataFrame, order: list[Column], n: int, out: str = "bucket", min_rows: int = 0
+) -> DataFrame:
+    """Exact equal-sized buckets 0..n-1 by a total ``order``, like ``ntile(n) - 1``.
+
+    The row count comes from the written ranked rows (a cheap read), so the
+    input plan runs once; fewer than ``min_rows`` rows raise ``ValueError``.
+    """
     ranked = global_rank(df, order)
-    total = ranked.agg(F.count(F.lit(1)).alias("_total"))
-    return (
-        ranked.crossJoin(F.broadcast(total))
-        .withColumn(out, ntile_of_rank(F.col("_rank"), F.col("_total"), n))
-        .drop("_rank", "_total")
-    )
+    total = ranked.count()
+    if total < min_rows:
+        raise ValueError(f"need at least {min_rows} rows to split into {n} buckets, got {total}")
+    return ranked.withColumn(out, ntile_of_rank(F.col("_rank"), F.lit(total), n)).drop("_rank")
 
 
 def _sq_dist(point: list[str], centre: list[str]) -> Column:

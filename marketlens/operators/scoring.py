@@ -208,10 +208,12 @@ class TooFewBuyers(ValueError):
     """Raised when segmentation gets fewer buyers than segments."""
 
 
-def _require_buyers(scored: DataFrame, n: int) -> None:
-    count = scored.count()
-    if count < n:
-        raise TooFewBuyers(f"segmentation needs at least {n} buyers, got {count}")
+def _rfm_quartiles(scored: DataFrame, out: str) -> DataFrame:
+    k = len(schemas.BUYER_SEGMENT_LABELS)
+    try:
+        return quantile_bucket(scored, [F.col("rfm_score").desc(), F.col("user_id").asc()], k, out=out, min_rows=k)
+    except ValueError as err:
+        raise TooFewBuyers(f"segmentation needs at least {k} buyers: {err}") from err
 
 
 def user_segments(tx: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
@@ -221,11 +223,8 @@ def user_segments(tx: DataFrame, as_of: str | dt.date | None = None) -> DataFram
     distributed quantile split of :func:`quantile_bucket` replaces a global
     single-partition ``ntile``.  Fails with fewer than four buyers.
     """
-    feats = rfm_features(tx, as_of)
-    scored = rfm_scores(feats)
-    k = len(schemas.BUYER_SEGMENT_LABELS)
-    _require_buyers(feats, k)
-    bucketed = quantile_bucket(scored, [F.col("rfm_score").desc(), F.col("user_id").asc()], k, out="cluster_id")
+    scored = rfm_scores(rfm_features(tx, as_of))
+    bucketed = _rfm_quartiles(scored, "cluster_id")
     return bucketed.select(
         "user_id",
         "recency_days",
@@ -243,11 +242,8 @@ def buyer_kmeans_segments(tx: DataFrame, as_of: str | dt.date | None = None) ->
     within-cluster distance never exceeds theirs.  Clusters are numbered by
     the mean ``rfm_score`` of their members, highest first.
     """
-    feats = rfm_features(tx, as_of)
-    scored = rfm_scores(feats)
     k = len(schemas.BUYER_SEGMENT_LABELS)
-    _require_buyers(feats, k)
-    start = quantile_bucket(scored, [F.col("rfm_score").desc(), F.col("user_id").asc()], k, out="_start")
+    start = _rfm_quartiles(rfm_scores(rfm_features(tx, as_of)), "_start")
     points = start.select("user_id", "r_scaled", "f_scaled", "m_scaled", "rfm_score", "_start")
     clustered = kmeans_from_partition(points, ["r_scaled", "f_scaled", "m_scaled"], k, "_start", out="_cluster")
     order = clustered.groupBy("_cluster").agg(F.avg("rfm_score").alias("_mean"))

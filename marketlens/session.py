@@ -68,3 +68,39 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = run_dir(df.sparkSession, f"stage-{name}")
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def recommended_conf(input_bytes: int | None = None, target_partition_bytes: int = 256 << 20) -> dict[str, str]:
+    """Session settings the jobs are designed for.
+
+    Adaptive execution re-plans joins from measured sizes (broadcasting a
+    dimension only under the threshold), coalesces small shuffle partitions
+    and splits skewed ones; scans are split at ``target_partition_bytes``.
+    With ``input_bytes`` (the size of the largest input), the initial shuffle
+    partition count is sized so each partition holds about that much.
+    """
+    conf = {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+        "spark.sql.sources.partitionOverwriteMode": "static",
+    }
+    if input_bytes:
+        conf["spark.sql.shuffle.partitions"] = str(max(8, -(-input_bytes // target_partition_bytes)))
+    return conf
+
+
+def build_session(app: str = "marketlens", master: str | None = None, **overrides: str) -> SparkSession:
+    """A session with :func:`recommended_conf`, plus ``overrides`` (dots as ``__``)."""
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
+    for key, value in recommended_conf().items():
+        builder = builder.config(key, value)
+    for key, value in overrides.items():
+        builder = builder.config(key.replace("__", "."), value)
+    return builder.getOrCreate()
