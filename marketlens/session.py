@@ -77,7 +77,9 @@ def recommended_conf(input_bytes: int | None = None, target_partition_bytes: int
     dimension only under the threshold), coalesces small shuffle partitions
     and splits skewed ones; scans are split at ``target_partition_bytes``.
     With ``input_bytes`` (the size of the largest input), the initial shuffle
-    partition count is sized so each partition holds about that much.
+    partition count is one per GB of input (shuffles carry pruned columns and
+    partial aggregates, a fraction of the input), between 8 and 32768;
+    adaptive execution then coalesces or splits from measured sizes.
     """
     conf = {
         "spark.sql.session.timeZone": "UTC",
@@ -90,7 +92,7 @@ def recommended_conf(input_bytes: int | None = None, target_partition_bytes: int
         "spark.sql.sources.partitionOverwriteMode": "static",
     }
     if input_bytes:
-        conf["spark.sql.shuffle.partitions"] = str(max(8, -(-input_bytes // target_partition_bytes)))
+        conf["spark.sql.shuffle.partitions"] = str(min(32768, max(8, -(-input_bytes // (1 << 30)))))
     return conf
 
 
