@@ -105,26 +105,6 @@ def quantile_bucket(
     return ranked.withColumn(out, ntile_of_rank(F.col("_rank"), F.lit(total), n)).drop("_rank")
 
 
-def _sq_dist(point: list[str], centre: list[str]) -> Column:
-    acc = None
-    for p, c in zip(point, centre):
-        term = (F.col(p) - F.col(c)) * (F.col(p) - F.col(c))
-        acc = term if acc is None else acc + term
-    return acc
-
-
-def _nearest(point: list[str], k: int) -> Column:
-    """Index of the nearest of ``k`` centroids held in columns ``_c{j}_{d}`` (ties: lowest index)."""
-    best_d = _sq_dist(point, [f"_c0_{d}" for d in range(len(point))])
-    best = F.lit(0)
-    for j in range(1, k):
-        dj = _sq_dist(point, [f"_c{j}_{d}" for d in range(len(point))])
-        closer = dj < best_d
-        best = F.when(closer, F.lit(j)).otherwise(best)
-        best_d = F.when(closer, dj).otherwise(best_d)
-    return best.cast("long")
-
-
 def _nearest_col(point: list[str], prefix: str, k: int) -> Column:
     """Index of the nearest of ``k`` centroids held in columns ``{prefix}{j}_{d}``;
     ties go to the lowest index."""

@@ -37,6 +37,7 @@ RAW_TABLES = {"transactions": "raw_transactions", "shipments": "raw_shipments",
 # ---------------------------------------------------------------- inputs
 
 def raw_feed(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """The raw ``feed`` (transactions, shipments or sellers) as uploaded, all text."""
     return read_feed(spark, table_path(data_dir, RAW_TABLES[feed]), lake.RAW_SCHEMAS[feed])
 
 
@@ -47,14 +48,17 @@ def cleaned(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
 
 
 def user_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clickstream as stored."""
     return read_typed(spark, table_path(data_dir, "user_events"), schemas.USER_EVENTS)
 
 
 def stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The event-stream records as delivered (encoded payloads)."""
     return spread_small_scan(read_typed(spark, table_path(data_dir, "stream_records"), schemas.STREAM_RECORDS))
 
 
 def metric_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earlier contents of the hourly live-metric store."""
     return read_typed(spark, table_path(data_dir, "metric_items"), schemas.METRIC_ITEMS)
 
 
@@ -160,18 +164,22 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reports
 
 def daily_gmv(spark: SparkSession, data_dir: str, start_date: str = "2026-01-01", end_date: str = "2026-06-30") -> DataFrame:
+    """Daily sales per order date and category over an inclusive date range, all statuses."""
     return reports.daily_gmv(cleaned(spark, data_dir, "transactions"), start_date, end_date)
 
 
 def top_sellers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` sellers with the highest completed revenue, with their profile and customers."""
     return reports.top_sellers(cleaned(spark, data_dir, "transactions"), cleaned(spark, data_dir, "sellers"), n)
 
 
 def category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders, sellers, buyers, GMV, order-value spread and completion per category."""
     return reports.category_performance(cleaned(spark, data_dir, "transactions"))
 
 
 def province_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Completed sales per buyer province and its share of all-status GMV."""
     return reports.province_share(cleaned(spark, data_dir, "transactions"))
 
 
@@ -179,55 +187,67 @@ def sales_by_dimension(
     spark: SparkSession, data_dir: str, start_date: str | None = None, end_date: str | None = None,
     group_by: str = "category",
 ) -> DataFrame:
+    """Daily summary rolled up by category or buyer province over a date range, top fifty."""
     summary = reports.daily_summary(cleaned(spark, data_dir, "transactions"), cleaned(spark, data_dir, "shipments"))
     return reports.sales_by_dimension(summary, start_date, end_date, group_by)
 
 
 def sales_by_seller(spark: SparkSession, data_dir: str, start_date: str | None = None, end_date: str | None = None) -> DataFrame:
+    """Completed sales per seller over a date range, the fifty with the highest GMV."""
     return reports.sales_by_seller(cleaned(spark, data_dir, "transactions"), start_date, end_date)
 
 
 def sales_with_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction of a known seller with the seller's name, tier, province and rating."""
     return reports.sales_with_sellers(cleaned(spark, data_dir, "transactions"), cleaned(spark, data_dir, "sellers"))
 
 
 def sales_with_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions with their shipments; transactions without one keep a row."""
     return reports.sales_with_shipments(cleaned(spark, data_dir, "transactions"), cleaned(spark, data_dir, "shipments"))
 
 
 def orphan_shipments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shipments whose transaction id matches no transaction (no foreign keys are enforced)."""
     return reports.orphan_shipments(cleaned(spark, data_dir, "shipments"), cleaned(spark, data_dir, "transactions"))
 
 
 def unknown_seller_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales that seller joins lose because the seller id is not in the seller table."""
     return reports.unknown_seller_sales(cleaned(spark, data_dir, "transactions"), cleaned(spark, data_dir, "sellers"))
 
 
 def courier_delivery_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delivered, returned, late and mean delivery days per courier and destination."""
     return reports.courier_delivery_performance(cleaned(spark, data_dir, "shipments"))
 
 
 # ---------------------------------------------------------------- funnels
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sessions reaching each funnel stage per event date and platform, with step rates."""
     return funnels.session_funnel(user_events(spark, data_dir))
 
 
 def funnel_stage_counts(spark: SparkSession, data_dir: str, date: str | None = None, platform: str = "ALL") -> DataFrame:
+    """One day's distinct users and events per event type, in funnel order."""
     return funnels.funnel_stage_counts(user_events(spark, data_dir), date, platform)
 
 
 def user_funnel(spark: SparkSession, data_dir: str, date: str | None = None, platform: str = "ALL") -> DataFrame:
+    """One day's user funnel as a single row with the rates between stages."""
     return funnels.user_funnel(funnels.funnel_stage_counts(user_events(spark, data_dir), date, platform))
 
 
 # ---------------------------------------------------------------- scoring
 
 def seller_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per seller: 90-day completed GMV, completion rate, rating and growth."""
     return scoring.seller_features(cleaned(spark, data_dir, "transactions"), cleaned(spark, data_dir, "sellers"))
 
 
 def seller_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month completed GMV growth per seller, clamped to [-1, 5]."""
     return scoring.seller_growth(cleaned(spark, data_dir, "transactions"))
 
 
@@ -250,10 +270,12 @@ def seller_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def rfm_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per buyer: days since the last completed order, 90-day order count and spend."""
     return scoring.rfm_features(cleaned(spark, data_dir, "transactions"))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Standardised recency, frequency and spend per buyer and the combined RFM score."""
     scored = scoring.rfm_scores(scoring.rfm_features(cleaned(spark, data_dir, "transactions")))
     return scored.select("user_id", "r_scaled", "f_scaled", "m_scaled", "rfm_score")
 
@@ -268,6 +290,7 @@ def user_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def buyer_kmeans_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four k-means clusters of buyers on standardised RFM values, best first."""
     return scoring.buyer_kmeans_segments(cleaned(spark, data_dir, "transactions"))
 
 
@@ -280,22 +303,27 @@ def score_tables_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def recommend_sellers(spark: SparkSession, data_dir: str, segment: str | None = None, limit: int = 20) -> DataFrame:
+    """Best sellers by composite score, optionally in one segment; limit capped at 100."""
     return scoring.recommend_sellers(_seller_scores_plan(spark, data_dir), segment, limit)
 
 
 def recommend_users(spark: SparkSession, data_dir: str, segment: str | None = None, limit: int = 20) -> DataFrame:
+    """Highest-spending buyers, optionally in one segment; limit capped at 100."""
     return scoring.recommend_users(scoring.user_segments(cleaned(spark, data_dir, "transactions")), segment, limit)
 
 
 def seller_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sellers and mean composite score per segment label, best first."""
     return scoring.seller_segment_summary(_seller_scores_plan(spark, data_dir))
 
 
 def user_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buyers and mean spend per segment label, best first."""
     return scoring.user_segment_summary(scoring.user_segments(cleaned(spark, data_dir, "transactions")))
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per scored seller: score and segment beside its completed sales."""
     tx = cleaned(spark, data_dir, "transactions")
     sellers = cleaned(spark, data_dir, "sellers")
     scores = scoring.seller_scores(scoring.seller_features(tx, sellers))
@@ -323,44 +351,54 @@ def seller_tier_performance(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- run history
 
 def run_step_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest status of every step of every batch run, and each run's current step."""
     return runs.run_step_status(read_typed(spark, table_path(data_dir, "run_log"), schemas.RUN_LOG))
 
 
 def run_step_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entry time, exit time and whole seconds of every step of every batch run."""
     return runs.run_step_durations(read_typed(spark, table_path(data_dir, "run_log"), schemas.RUN_LOG))
 
 
 # ---------------------------------------------------------------- stream
 
 def decode_stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream records decoded into typed events with event date and hour, copies dropped."""
     return decode.decode_stream_events(stream_records(spark, data_dir))
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream records that cannot be decoded, with the first failing reason."""
     return decode.stream_dead_letters(stream_records(spark, data_dir))
 
 
 def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undecodable stream records per arrival hour and reason."""
     return decode.dead_letter_summary(stream_dead_letters(spark, data_dir))
 
 
 def hourly_purchase_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GMV and order count per event hour from purchase events of the stream."""
     return metrics.hourly_purchase_metrics(decode_stream_events(spark, data_dir))
 
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ACTIVE_USERS metric per event hour: events of any type."""
     return metrics.hourly_activity(decode_stream_events(spark, data_dir))
 
 
 def hourly_unique_users_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact distinct users per event hour of the stream."""
     return metrics.hourly_unique_users_exact(decode_stream_events(spark, data_dir))
 
 
 def hourly_unique_users_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct users per event hour, in fixed memory per hour."""
     return metrics.hourly_unique_users_approx(decode_stream_events(spark, data_dir))
 
 
 def late_stream_events(spark: SparkSession, data_dir: str, threshold_seconds: int = metrics.LATE_THRESHOLD_SECONDS) -> DataFrame:
+    """Per event hour, events that arrived more than the threshold after they happened."""
     return metrics.late_stream_events(decode_stream_events(spark, data_dir), threshold_seconds)
 
 
@@ -380,14 +418,17 @@ def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_expiry(spark: SparkSession, data_dir: str, now: str = "2026-06-23T12:00:00Z") -> DataFrame:
+    """Metric items still unexpired at ``now``."""
     return store.metric_expiry(metric_items(spark, data_dir), now)
 
 
 def realtime_metrics(spark: SparkSession, data_dir: str, date: str | None = None, hour: str | None = None) -> DataFrame:
+    """One hour's GMV, order count and activity from the live store, as whole numbers."""
     return store.realtime_metrics(stream_hourly_metrics(spark, data_dir), date, hour)
 
 
 def hourly_metrics_board(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every hour of the live store as one row with its three metrics side by side."""
     return store.hourly_metrics_board(stream_hourly_metrics(spark, data_dir))
 
 
