@@ -237,10 +237,10 @@ def _province_completed(tx: DataFrame) -> DataFrame:
 def province_share(tx: DataFrame) -> DataFrame:
     """COMPLETED sales per buyer province and its share of all-status GMV.
 
-    The all-status total is a one-row aggregate, broadcast to every group.
+    The all-status total is a scalar subquery, computed once and read by every group.
     """
-    total = tx.agg(F.sum("total_amount").alias("_all_gmv"))
-    per = _province_completed(tx).crossJoin(F.broadcast(total))
+    total = tx.agg(F.sum("total_amount")).scalar()
+    per = _province_completed(tx).withColumn("_all_gmv", total)
     return per.select(
         "province",
         F.col("orders").cast("long").alias("total_orders"),

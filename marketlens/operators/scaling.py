@@ -1,7 +1,7 @@
 """Domain-free feature scaling, exact quantile buckets and k-means.
 
-Global statistics are one-row aggregates broadcast to every row (a proven
-size bound of one row), never collected into driver-side loops over data.
+Global statistics are scalar subqueries: Spark computes each once and every
+row reads the value, with no join and no driver-side loop over data.
 """
 
 from __future__ import annotations
@@ -19,32 +19,36 @@ log = logging.getLogger("marketlens.scaling")
 def minmax_scale(df: DataFrame, cols: dict[str, str]) -> DataFrame:
     """Adds ``out = (x - min) / (max - min)`` for each ``x -> out`` in ``cols``.
 
-    A zero range divides by 1, which gives 0.
+    A zero range divides by 1, which gives 0.  The statistics are one
+    scalar subquery (a single struct), computed once and read by every row.
     """
     stats = df.agg(
-        *[F.min(x).alias(f"_min_{x}") for x in cols], *[F.max(x).alias(f"_max_{x}") for x in cols]
-    )
-    joined = df.crossJoin(F.broadcast(stats))
-    for x, out in cols.items():
-        lo, hi = F.col(f"_min_{x}"), F.col(f"_max_{x}")
+        F.struct(*[F.min(x).alias(f"min_{x}") for x in cols], *[F.max(x).alias(f"max_{x}") for x in cols])
+    ).scalar()
+    out = df
+    for x, name in cols.items():
+        lo, hi = stats.getField(f"min_{x}"), stats.getField(f"max_{x}")
         rng = F.when(hi - lo == 0, F.lit(1.0)).otherwise(hi - lo)
-        joined = joined.withColumn(out, (F.col(x) - lo) / rng)
-    return joined.drop(*[f"_min_{x}" for x in cols], *[f"_max_{x}" for x in cols])
+        out = out.withColumn(name, (F.col(x) - lo) / rng)
+    return out
 
 
 def zscore_scale(df: DataFrame, cols: dict[str, str]) -> DataFrame:
     """Adds ``out = (x - mean) / s`` for each ``x -> out``; ``s`` is the sample
-    standard deviation, replaced by 1 when null or 0."""
+    standard deviation, replaced by 1 when null or 0.  The statistics are one
+    scalar subquery."""
     stats = df.agg(
-        *[F.avg(F.col(x).cast("double")).alias(f"_mu_{x}") for x in cols],
-        *[F.stddev_samp(F.col(x).cast("double")).alias(f"_sd_{x}") for x in cols],
-    )
-    joined = df.crossJoin(F.broadcast(stats))
-    for x, out in cols.items():
-        sd = F.col(f"_sd_{x}")
+        F.struct(
+            *[F.avg(F.col(x).cast("double")).alias(f"mu_{x}") for x in cols],
+            *[F.stddev_samp(F.col(x).cast("double")).alias(f"sd_{x}") for x in cols],
+        )
+    ).scalar()
+    out = df
+    for x, name in cols.items():
+        sd = stats.getField(f"sd_{x}")
         s = F.when(sd.isNull() | (sd == 0), F.lit(1.0)).otherwise(sd)
-        joined = joined.withColumn(out, (F.col(x).cast("double") - F.col(f"_mu_{x}")) / s)
-    return joined.drop(*[f"_mu_{x}" for x in cols], *[f"_sd_{x}" for x in cols])
+        out = out.withColumn(name, (F.col(x).cast("double") - stats.getField(f"mu_{x}")) / s)
+    return out
 
 
 def ntile_of_rank(rank: Column, total: Column, n: int) -> Column:
@@ -105,13 +109,13 @@ def quantile_bucket(
     return ranked.withColumn(out, ntile_of_rank(F.col("_rank"), F.lit(total), n)).drop("_rank")
 
 
-def _nearest_col(point: list[str], prefix: str, k: int) -> Column:
-    """Index of the nearest of ``k`` centroids held in columns ``{prefix}{j}_{d}``;
-    ties go to the lowest index."""
+def _nearest_col(point: list[str], cents: Column, prefix: str, k: int) -> Column:
+    """Index of the nearest of ``k`` centroids held in fields ``{prefix}{j}_{d}`` of
+    the struct ``cents``; ties go to the lowest index."""
     def dist(j: int) -> Column:
         acc = None
         for d, p in enumerate(point):
-            diff = F.col(p) - F.col(f"{prefix}{j}_{d}")
+            diff = F.col(p) - cents.getField(f"{prefix}{j}_{d}")
             acc = diff * diff if acc is None else acc + diff * diff
         return acc
 
@@ -137,7 +141,7 @@ def kmeans_from_partition(
     Each round is one aggregate pass over the points: it assigns every point
     to the nearest current centroid, sums the new clusters, and counts the
     points whose assignment differs from the previous round's.  The k
-    current and previous centroids travel as one broadcast row (k x d
+    current and previous centroids travel as one scalar struct (k x d
     numbers, a fixed bound), so every round runs the same plan on new data
     and no round adds lineage.  The loop stops at a fixed point: no point
     moves, the centroids are the means of their clusters and every point is
@@ -151,12 +155,10 @@ def kmeans_from_partition(
     fixed = materialize(points, "kmeans-points")
     cols = [f"_c{j}_{d}" for j in range(k) for d in range(dims)] + [f"_p{j}_{d}" for j in range(k) for d in range(dims)]
     cent_schema = ", ".join(f"{c} double" for c in cols)
-    assign, prev = _nearest_col(features, "_c", k), _nearest_col(features, "_p", k)
 
-    def sums(assignment: Column, previous: Column, cents: DataFrame | None):
-        frame = fixed if cents is None else fixed.crossJoin(F.broadcast(cents))
+    def sums(assignment: Column, previous: Column):
         # Assign once per point in a projection; the aggregates then read plain columns.
-        frame = frame.select(*features, assignment.alias("_a"), previous.alias("_b"))
+        frame = fixed.select(*features, assignment.alias("_a"), previous.alias("_b"))
         aggs = [F.count_if(F.col("_b") != F.col("_a")).alias("_moved")]
         for j in range(k):
             hit = F.col("_a") == F.lit(j)
@@ -168,30 +170,34 @@ def kmeans_from_partition(
         return int(row["_moved"]), means, sizes
 
     start = F.col(initial).cast("long")
-    _, cents, sizes = sums(start, start, None)
+    _, cents, sizes = sums(start, start)
     prev_cents = cents
     for rnd in range(max_rounds):
         empty = [j for j in range(k) if sizes[j] == 0]
         for j in empty:
             live = [i for i in range(k) if sizes[i] and i not in empty]
             row = spark.createDataFrame([tuple(v for c in cents for v in c) + tuple(v for c in cents for v in c)], cent_schema)
+            current = row.select(F.struct(*cols)).scalar()
+            assign_now = _nearest_col(features, current, "_c", k)
             own = F.lit(None).cast("double")
             for i in live:
                 dist = None
                 for d, f in enumerate(features):
-                    diff = F.col(f) - F.col(f"_c{i}_{d}")
+                    diff = F.col(f) - current.getField(f"_c{i}_{d}")
                     dist = diff * diff if dist is None else dist + diff * diff
-                own = F.when(assign == F.lit(i), dist).otherwise(own)
-            seed = fixed.crossJoin(F.broadcast(row)).orderBy(own.desc_nulls_last(), *features).select(*features).first()
+                own = F.when(assign_now == F.lit(i), dist).otherwise(own)
+            seed = fixed.orderBy(own.desc_nulls_last(), *features).select(*features).first()
             cents[j] = [float(seed[f]) for f in features]
             sizes[j] = 1
         row = spark.createDataFrame(
             [tuple(v for c in cents for v in c) + tuple(v for c in prev_cents for v in c)], cent_schema
         )
+        both = row.select(F.struct(*cols)).scalar()
+        assign = _nearest_col(features, both, "_c", k)
         # The first round compares with the starting partition itself.
-        moved, new_cents, sizes = sums(assign, start if rnd == 0 else prev, row)
+        moved, new_cents, sizes = sums(assign, start if rnd == 0 else _nearest_col(features, both, "_p", k))
         log.info("k-means round %d: %d points moved", rnd + 1, moved)
         if moved == 0 and not empty:
-            return fixed.crossJoin(F.broadcast(row)).withColumn(out, assign).drop(*cols)
+            return fixed.withColumn(out, assign)
         prev_cents, cents = cents, new_cents
     raise RuntimeError(f"k-means did not reach a fixed point in {max_rounds} rounds")

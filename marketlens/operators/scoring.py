@@ -1,6 +1,6 @@
 """Seller scoring and buyer RFM segmentation.
 
-Reference dates are one-row aggregates broadcast to every row.  Each score
+Reference dates are scalar subqueries that every row reads.  Each score
 input is computed in one conditional aggregate per seller or buyer, so the
 fact table is scanned once and a hot seller or buyer is combined map-side.
 """
@@ -8,6 +8,7 @@ fact table is scanned once and a hot seller or buyer is combined map-side.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,20 +29,32 @@ def _as_of_filter(tx: DataFrame, as_of: str | dt.date | None) -> DataFrame:
     return tx.filter(F.col("order_date").isNull() | (F.col("order_date") <= F.lit(str(as_of)).cast("date")))
 
 
-def reference_dates(tx: DataFrame) -> DataFrame:
-    """One row: latest dated order ``ref_date``, ``cutoff`` (90 days before,
-    inclusive), current month start and the previous month's bounds.
+@dataclass(frozen=True)
+class ReferenceDates:
+    """Scalar date columns anchored on the latest dated order (null when there is none)."""
 
-    Empty when ``tx`` has no dated row.
+    ref_date: Column
+    cutoff: Column
+    month_start: Column
+    prev_month_start: Column
+    prev_month_end: Column
+
+
+def reference_dates(tx: DataFrame) -> ReferenceDates:
+    """Latest dated order ``ref_date``, ``cutoff`` (90 days before, inclusive),
+    current month start and the previous month's bounds.
+
+    One scalar subquery: Spark computes it once and every row reads the value,
+    with no join.
     """
-    ref = tx.agg(F.max("order_date").alias("ref_date")).filter(F.col("ref_date").isNotNull())
-    month = F.trunc(F.col("ref_date"), "month")
-    return ref.select(
-        "ref_date",
-        F.date_sub(F.col("ref_date"), LOOKBACK_DAYS).alias("cutoff"),
-        month.alias("month_start"),
-        F.add_months(month, -1).alias("prev_month_start"),
-        F.date_sub(month, 1).alias("prev_month_end"),
+    ref = tx.agg(F.max("order_date")).scalar()
+    month = F.trunc(ref, "month")
+    return ReferenceDates(
+        ref_date=ref,
+        cutoff=F.date_sub(ref, LOOKBACK_DAYS),
+        month_start=month,
+        prev_month_start=F.add_months(month, -1),
+        prev_month_end=F.date_sub(month, 1),
     )
 
 
@@ -49,18 +62,15 @@ def _completed() -> Column:
     return F.col("status") == F.lit(COMPLETED)
 
 
-def _seller_aggregates(tx: DataFrame, ref: DataFrame) -> DataFrame:
+def _seller_aggregates(tx: DataFrame, ref: ReferenceDates) -> DataFrame:
     d = F.col("order_date")
     amount = F.col("total_amount")
-    joined = tx.crossJoin(F.broadcast(ref))
-    return joined.groupBy("seller_id").agg(
-        F.sum(F.when(_completed() & (d >= F.col("cutoff")), amount)).alias("gmv_90d"),
+    return tx.groupBy("seller_id").agg(
+        F.sum(F.when(_completed() & (d >= ref.cutoff), amount)).alias("gmv_90d"),
         F.count_if(_completed()).alias("completed_rows"),
         F.count(F.lit(1)).alias("all_rows"),
-        F.sum(F.when(_completed() & (d >= F.col("month_start")) & (d <= F.col("ref_date")), amount)).alias("cur"),
-        F.sum(
-            F.when(_completed() & d.between(F.col("prev_month_start"), F.col("prev_month_end")), amount)
-        ).alias("prev"),
+        F.sum(F.when(_completed() & (d >= ref.month_start) & (d <= ref.ref_date), amount)).alias("cur"),
+        F.sum(F.when(_completed() & d.between(ref.prev_month_start, ref.prev_month_end), amount)).alias("prev"),
     )
 
 
@@ -77,11 +87,10 @@ def seller_growth(tx: DataFrame, as_of: str | dt.date | None = None) -> DataFram
     tx = _as_of_filter(tx, as_of)
     ref = reference_dates(tx)
     d = F.col("order_date")
-    in_months = _completed() & d.between(F.col("prev_month_start"), F.col("ref_date")) & F.col("seller_id").isNotNull()
-    rows = tx.crossJoin(F.broadcast(ref)).filter(in_months)
-    agg = rows.groupBy("seller_id").agg(
-        F.sum(F.when(d >= F.col("month_start"), F.col("total_amount"))).alias("cur"),
-        F.sum(F.when(d <= F.col("prev_month_end"), F.col("total_amount"))).alias("prev"),
+    in_months = _completed() & d.between(ref.prev_month_start, ref.ref_date) & F.col("seller_id").isNotNull()
+    agg = tx.filter(in_months).groupBy("seller_id").agg(
+        F.sum(F.when(d >= ref.month_start, F.col("total_amount"))).alias("cur"),
+        F.sum(F.when(d <= ref.prev_month_end, F.col("total_amount"))).alias("prev"),
     )
     zero = F.lit(0).cast("decimal(22,2)")
     return agg.select(
@@ -101,7 +110,7 @@ def seller_features(tx: DataFrame, sellers: DataFrame, as_of: str | dt.date | No
     tx = _as_of_filter(tx, as_of)
     ref = reference_dates(tx)
     agg = _seller_aggregates(tx, ref)
-    base = sellers.select("seller_id", "seller_name", "tier", "rating").crossJoin(F.broadcast(ref.select("ref_date")))
+    base = sellers.select("seller_id", "seller_name", "tier", "rating").filter(ref.ref_date.isNotNull())
     joined = base.join(agg, "seller_id", "left")
     return joined.select(
         "seller_id",
@@ -161,19 +170,18 @@ def _rfm_exact(tx: DataFrame, as_of: str | dt.date | None = None) -> DataFrame:
     """Per buyer: recency, frequency and the exact decimal ``_monetary``."""
     tx = _as_of_filter(tx, as_of)
     completed = tx.filter(_completed())
-    ref = reference_dates(completed).select("ref_date", "cutoff")
+    ref = reference_dates(completed)
     d = F.col("order_date")
-    recent = d >= F.col("cutoff")
-    rows = completed.filter(F.col("buyer_id").isNotNull() & d.isNotNull()).crossJoin(F.broadcast(ref))
+    recent = d >= ref.cutoff
+    rows = completed.filter(F.col("buyer_id").isNotNull() & d.isNotNull())
     agg = rows.groupBy("buyer_id").agg(
         F.max(d).alias("_last"),
-        F.first("ref_date").alias("_ref"),
         F.count_if(recent).alias("frequency"),
         F.coalesce(F.sum(F.when(recent, F.col("total_amount"))), F.lit(0).cast("decimal(22,2)")).alias("_monetary"),
     )
     return agg.select(
         F.col("buyer_id").alias("user_id"),
-        F.datediff(F.col("_ref"), F.col("_last")).cast("long").alias("recency_days"),
+        F.datediff(ref.ref_date, F.col("_last")).cast("long").alias("recency_days"),
         F.col("frequency").cast("long"),
         F.col("_monetary").cast("decimal(22,2)"),
     )
