@@ -8,6 +8,10 @@ Layout of a store folder:
     with the batch's write time.
 ``dead_letters/batch_id=N``
     Records of micro-batch ``N`` that could not be decoded, with the reason.
+``snapshots/upto=N``
+    Every ``snapshot_every`` batches, the delta totals of batches up to
+    ``N``, so a reader sums one snapshot and the deltas after it instead of
+    every delta ever written.
 
 Each micro-batch overwrites only its own ``batch_id`` folders, so a batch
 replayed after a failure replaces its earlier attempt instead of adding to
@@ -31,6 +35,7 @@ from marketlens.streaming.decode import split_records
 TTL_SECONDS = 48 * 3600
 DELTA_SCHEMA = "pk string, sk string, value decimal(18,2), written_at timestamp"
 DEAD_LETTER_SCHEMA = "sequence_number string, arrival_ts timestamp, data string, reason string"
+SNAPSHOT_EVERY = 100
 
 
 def metric_pk(event_date, event_hour):
@@ -78,10 +83,12 @@ def hourly_deltas(events: DataFrame, written_at: dt.datetime) -> DataFrame:
 
 
 class MetricStoreWriter:
-    """``foreachBatch`` body: decode one micro-batch, write its deltas and dead letters."""
+    """``foreachBatch`` body: decode one micro-batch, write its deltas and dead letters,
+    and every ``snapshot_every`` batches a snapshot of the delta totals."""
 
-    def __init__(self, store_dir: str):
+    def __init__(self, store_dir: str, snapshot_every: int = SNAPSHOT_EVERY):
         self.store_dir = store_dir.rstrip("/")
+        self.snapshot_every = snapshot_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         written_at = dt.datetime.now(dt.timezone.utc)
@@ -94,6 +101,9 @@ class MetricStoreWriter:
             deltas.write.mode("overwrite").parquet(f"{self.store_dir}/deltas/batch_id={batch_id}")
         finally:
             split.unpersist()
+        if self.snapshot_every and (batch_id + 1) % self.snapshot_every == 0:
+            totals = delta_totals(batch.sparkSession, self.store_dir, upto=batch_id)
+            totals.write.mode("overwrite").parquet(f"{self.store_dir}/snapshots/upto={batch_id}")
 
 
 def init_store(spark: SparkSession, store_dir: str) -> None:
@@ -101,6 +111,7 @@ def init_store(spark: SparkSession, store_dir: str) -> None:
     base = store_dir.rstrip("/")
     spark.createDataFrame([], DELTA_SCHEMA).write.mode("overwrite").parquet(f"{base}/deltas/batch_id=-1")
     spark.createDataFrame([], DEAD_LETTER_SCHEMA).write.mode("overwrite").parquet(f"{base}/dead_letters/batch_id=-1")
+    spark.createDataFrame([], DELTA_SCHEMA).write.mode("overwrite").parquet(f"{base}/snapshots/upto=-1")
 
 
 def start_metric_stream(
@@ -110,6 +121,7 @@ def start_metric_stream(
     available_now: bool = True,
     processing_time: str | None = None,
     dedup_within: str | None = None,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Starts the streaming query that keeps the hourly metric store.
 
@@ -124,7 +136,9 @@ def start_metric_stream(
         unique = records.withWatermark("arrival_ts", dedup_within).dropDuplicatesWithinWatermark(["sequence_number"])
     else:
         unique = records.dropDuplicates(["sequence_number"])
-    writer = unique.writeStream.foreachBatch(MetricStoreWriter(store_dir)).option("checkpointLocation", checkpoint_dir)
+    writer = unique.writeStream.foreachBatch(MetricStoreWriter(store_dir, snapshot_every)).option(
+        "checkpointLocation", checkpoint_dir
+    )
     if processing_time:
         writer = writer.trigger(processingTime=processing_time)
     elif available_now:
@@ -140,10 +154,31 @@ def read_dead_letters(spark: SparkSession, store_dir: str) -> DataFrame:
     return spark.read.schema(DEAD_LETTER_SCHEMA + ", batch_id long").parquet(f"{store_dir.rstrip('/')}/dead_letters")
 
 
+def delta_totals(spark: SparkSession, store_dir: str, upto: int | None = None) -> DataFrame:
+    """Per (pk, sk): the summed deltas and last write time of all batches (or those up to ``upto``).
+
+    Starts from the latest snapshot at or below ``upto`` and adds only the
+    deltas written after it; both reads prune by their partition column.
+    """
+    base = store_dir.rstrip("/")
+    snaps = spark.read.schema(DELTA_SCHEMA + ", upto long").parquet(f"{base}/snapshots")
+    if upto is not None:
+        snaps = snaps.filter(F.col("upto") <= upto)
+    latest = snaps.select("upto").distinct().agg(F.max("upto")).first()[0]
+    latest = -1 if latest is None else int(latest)
+    deltas = read_deltas(spark, store_dir).filter(F.col("batch_id") > latest)
+    if upto is not None:
+        deltas = deltas.filter(F.col("batch_id") <= upto)
+    parts = snaps.filter(F.col("upto") == latest).drop("upto").unionByName(deltas.drop("batch_id"))
+    return parts.groupBy("pk", "sk").agg(
+        F.sum("value").cast("decimal(18,2)").alias("value"), F.max("written_at").alias("written_at")
+    )
+
+
 def metric_store(spark: SparkSession, store_dir: str, earlier_items: DataFrame | None = None) -> DataFrame:
     """Current items of the store: earlier items plus every delta, with write time and ttl."""
-    totals = read_deltas(spark, store_dir).groupBy("pk", "sk").agg(
-        F.sum("value").alias("_delta"), F.max("written_at").alias("_written")
+    totals = delta_totals(spark, store_dir).select(
+        "pk", "sk", F.col("value").alias("_delta"), F.col("written_at").alias("_written")
     )
     if earlier_items is None:
         earlier_items = spark.createDataFrame([], schemas.METRIC_ITEMS)

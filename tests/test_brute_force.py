@@ -290,13 +290,14 @@ def test_stream_store_equals_batch_across_batches_and_restart(spark, odd_dir, tm
     for i in range(3):
         f = next((src / f"part-{i}").glob("*.parquet"))
         shutil.copy(f, staging / f"{i}.parquet")
-    q = store.start_metric_stream(store.event_stream(spark, str(staging) + "/"), store_dir, ckpt)
+    q = store.start_metric_stream(store.event_stream(spark, str(staging) + "/"), store_dir, ckpt, snapshot_every=2)
     q.awaitTermination()
     for i in range(3, 5):
         f = next((src / f"part-{i}").glob("*.parquet"))
         shutil.copy(f, staging / f"{i}.parquet")
-    q = store.start_metric_stream(store.event_stream(spark, str(staging) + "/"), store_dir, ckpt)
+    q = store.start_metric_stream(store.event_stream(spark, str(staging) + "/"), store_dir, ckpt, snapshot_every=2)
     q.awaitTermination()
+    assert (tmp_path / "store" / "snapshots" / "upto=3").is_dir()
     items = jobs.metric_items(spark, odd_dir)
     streamed = store.metric_store(spark, store_dir, items).select("pk", "sk", "value")
     batch_events = jobs.decode_stream_events(spark, odd_dir)
