@@ -111,9 +111,9 @@ def raw_feed_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- warehouse
 
-def _lake_paths(spark: SparkSession, data_dir: str, root: str) -> dict[str, str]:
+def _lake_paths(spark: SparkSession, data_dir: str, root: str, feeds: list[str] | None = None) -> dict[str, str]:
     paths = {}
-    for feed in RAW_TABLES:
+    for feed in feeds or list(RAW_TABLES):
         paths[feed] = f"{root}/lake/{feed}"
         lake.clean_feed_to_lake(spark, table_path(data_dir, RAW_TABLES[feed]), cleaning.FEEDS[feed], paths[feed])
     return paths
@@ -128,9 +128,9 @@ def warehouse_staging_load(spark: SparkSession, data_dir: str, mode: str = "over
     return wh.staging_load(frames, mode)
 
 
-def _published_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def _published_view(spark: SparkSession, data_dir: str, name: str, feeds: list[str]) -> DataFrame:
     root = run_dir(spark, "views")
-    paths = _lake_paths(spark, data_dir, root)
+    paths = _lake_paths(spark, data_dir, root, feeds)
     wh = Warehouse(spark, f"{root}/warehouse")
     wh.register_lake(paths)
     wh.publish_views([name])
@@ -139,17 +139,17 @@ def _published_view(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def view_top_sellers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and read the analytics view of completed sales per seller."""
-    return _published_view(spark, data_dir, "view_top_sellers")
+    return _published_view(spark, data_dir, "view_top_sellers", ["transactions", "sellers"])
 
 
 def view_category_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and read the analytics view of category performance."""
-    return _published_view(spark, data_dir, "view_category_performance")
+    return _published_view(spark, data_dir, "view_category_performance", ["transactions"])
 
 
 def view_province_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish and read the analytics view of completed sales per province."""
-    return _published_view(spark, data_dir, "view_province_heatmap")
+    return _published_view(spark, data_dir, "view_province_heatmap", ["transactions"])
 
 
 def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
