@@ -47,7 +47,8 @@ def with_payload(records: DataFrame) -> DataFrame:
     payload = F.from_json(text, PAYLOAD_SCHEMA)
     is_b64 = data.rlike(BASE64_RE) & raw.isNotNull()
     is_utf8 = F.is_valid_utf8(text)
-    is_object = F.json_object_keys(text).isNotNull()
+    # One JSON object and nothing after it: the keys parse and the text is braced.
+    is_object = F.json_object_keys(text).isNotNull() & text.rlike(r"(?s)^\s*\{.*\}\s*$")
     ts_text = payload.getField("event_timestamp")
     amount_text = payload.getField("amount")
     reason = (

@@ -168,12 +168,13 @@ def test_dead_letter_reasons(spark):
         "!!not base64!!",
         base64.b64encode(b"\xff\xfe\x00garbage").decode(),
         base64.b64encode(b"event=PURCHASE").decode(),
+        base64.b64encode(b'{"event_type": "PAGE_VIEW"} trailing').decode(),
         base64.b64encode(b'{"event_timestamp": "yesterday"}').decode(),
         base64.b64encode(b'{"amount": "abc"}').decode(),
         base64.b64encode(b'{"amount": null, "event_timestamp": null}').decode(),
     ])
     reasons = [r["reason"] for r in decode.stream_dead_letters(recs).orderBy("sequence_number").collect()]
-    assert reasons == ["not_base64", "not_utf8", "not_json", "bad_timestamp", "bad_amount"]
+    assert reasons == ["not_base64", "not_utf8", "not_json", "not_json", "bad_timestamp", "bad_amount"]
     ok = decode.decode_stream_events(recs).first()
     assert (ok["event_type"], ok["user_id"], ok["amount"], ok["event_ts"]) == (
         "UNKNOWN", "unknown", Decimal("0.00"), dt.datetime(2024, 6, 15, 12, 0, 0))
