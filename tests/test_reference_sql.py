@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlens.plans import jobs
+from marketlens.plans import batch, jobs
 from marketlens.sql import oracle_queries
 from tests.compare import assert_same_rows, duckdb_rows
 
@@ -33,7 +33,7 @@ ORDERED = {"daily_gmv", "category_performance", "province_share", "session_funne
 @pytest.mark.parametrize("name", sorted(oracle_queries()))
 def test_matches_reference_sql(spark, data_dir, odd_dir, name, folder):
     d = data_dir if folder == "sf0.01" else odd_dir
-    job = getattr(jobs, name)
+    job = getattr(jobs, name) if hasattr(jobs, name) else getattr(batch, name)
     result = job(spark, d, **PARAMS.get(name, {}))
     actual = [tuple(r) for r in result.collect()]
     expected = duckdb_rows(d, oracle_queries()[name])
