@@ -2,8 +2,9 @@
 
 Each ``<query>.sql`` file computes one query's result over the raw tables,
 registered as views under their table names.  The cleaned feeds the reports
-use are spelled out once, in ``cleaned_*.sql``, and put in front of each
-query as common table expressions.  Tests compare the Spark jobs with them.
+use (``cleaned_*.sql``) and the decoded stream records
+(``checked_stream_records.sql``) are spelled out once and put in front of
+each query as common table expressions.  Tests compare the Spark jobs with them.
 """
 
 from __future__ import annotations
@@ -11,8 +12,13 @@ from __future__ import annotations
 from pathlib import Path
 
 HERE = Path(__file__).parent
-CLEANED = ["cleaned_transactions", "cleaned_shipments", "cleaned_sellers"]
-CTE_NAMES = {"cleaned_transactions": "tx", "cleaned_shipments": "sh", "cleaned_sellers": "sellers"}
+CLEANED = ["cleaned_transactions", "cleaned_shipments", "cleaned_sellers", "checked_stream_records"]
+CTE_NAMES = {
+    "cleaned_transactions": "tx",
+    "cleaned_shipments": "sh",
+    "cleaned_sellers": "sellers",
+    "checked_stream_records": "stream",
+}
 
 
 def read_sql(name: str) -> str:
@@ -20,7 +26,7 @@ def read_sql(name: str) -> str:
 
 
 def with_cleaned(body: str) -> str:
-    """``body`` preceded by the cleaned feeds as CTEs ``tx``, ``sh`` and ``sellers``."""
+    """``body`` preceded by the CTEs ``tx``, ``sh``, ``sellers`` and ``stream``."""
     ctes = ",\n".join(f"{CTE_NAMES[n]} AS (\n{read_sql(n).strip()}\n)" for n in CLEANED)
     lines = [ln for ln in body.strip().splitlines() if not ln.lstrip().startswith("--")]
     text = "\n".join(lines).strip()

@@ -26,7 +26,7 @@ PARAMS = {
 ORDERED = {"daily_gmv", "category_performance", "province_share", "session_funnel", "funnel_stage_counts",
            "top_sellers", "sales_by_seller", "sales_by_dimension", "user_segment_summary",
            "recommend_sellers", "seller_segment_summary", "recommend_users",
-           "seller_tier_performance"}
+           "seller_tier_performance", "dead_letter_summary"}
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
