@@ -22,6 +22,7 @@ PARAMS = {
     "recommend_sellers": {"segment": None, "limit": 20},
     "recommend_users": {"segment": "LOYAL", "limit": 20},
     "user_funnel": {"date": "2026-06-27", "platform": "ALL"},
+    "realtime_metrics": {"date": "2026-06-24", "hour": "10"},
 }
 ORDERED = {"daily_gmv", "category_performance", "province_share", "session_funnel", "funnel_stage_counts",
            "top_sellers", "sales_by_seller", "sales_by_dimension", "user_segment_summary",
