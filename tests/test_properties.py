@@ -43,7 +43,7 @@ def test_ntile_formula_matches_bucket_sizes(spark):
         assert [b for _, b in sorted(pairs)] == expected
 
 
-def test_spread_small_scan_only_touches_narrow_scans(spark, tmp_path):
+def test_spread_small_scan_only_touches_narrow_scans(spark):
     from marketlens.sources.feeds import spread_small_scan
 
     slots = spark.sparkContext.defaultParallelism
