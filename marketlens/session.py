@@ -8,7 +8,6 @@ here when it is unset on a local master, as in tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import time
 import uuid
@@ -35,14 +34,13 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         existing = sc.getCheckpointDir()
         if existing:
-            path = os.path.dirname(existing.rstrip("/"))
+            path = existing.rstrip("/").rpartition("/")[0]
     if not path:
         if not _is_local(spark):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors"
             )
         path = tempfile.mkdtemp(prefix="marketlens-")
-        spark.conf.set(CHECKPOINT_CONF, path)
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)
     return path.rstrip("/")
