@@ -19,6 +19,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.llm.rows import keyed_rows, same_row
 from marketlens.session import materialize
 
 # Weights of the sources in the order of their names, repeating.
@@ -28,7 +29,7 @@ MAX_PASSES = 3
 BLOCK_WORDS = 64
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents or slots that are numbered together.
-BUCKET_ROWS = 1 << 16
+BUCKET_ROWS = 1 << 12
 GOLDEN = (math.sqrt(5) - 1) / 2
 
 
@@ -124,13 +125,15 @@ def mixed_documents(docs: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_pas
     All columns are kept as they are; a document of a source with more words
     than its target may not appear.
     """
-    size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    stored = materialize(docs.select(
-        F.struct("*").alias("doc"), size.alias("size"), F.monotonically_increasing_id().alias("row")), "numbered")
-    rows = stored.select("row", F.col("doc.source").cast("string").alias("source"), "size", F.xxhash64("doc.doc_id").alias("mark"))
+    docs = keyed_rows(docs).withColumn("source", F.col("doc.source").cast("string"))
+    size = F.coalesce(F.regexp_count("doc.text", F.lit(WORD)), F.lit(0)).cast("long")
+    # Copies of a row stay together and are taken equally often.
+    rows = docs.groupBy("id", "text_mark", "source").agg(F.sum(size).alias("size"))
+    rows = materialize(rows.select("source", "size", F.xxhash64("id").alias("mark"), F.struct("id", "text_mark").alias("row")), "sizes")
     placed, used = _laid_out(rows, weights, max_passes, block_words)
     # Documents without words at the very end of a source start in its last block.
     last = F.greatest(F.ceil(F.col("source_size") / block_words) - 1, F.lit(0))
-    copies = placed.select("row", "source_no", F.least(F.floor(F.col("before") / block_words), last).alias("block")).join(
-        used, ["source_no", "block"]).select("row", "times")
-    return stored.join(copies, "row").select("doc", F.explode(F.array_repeat(F.lit(0), F.col("times").cast("int")))).select("doc.*")
+    copies = placed.select("row.*", "source", "source_no", F.least(F.floor(F.col("before") / block_words), last).alias("block")).join(
+        used, ["source_no", "block"]).select("id", "text_mark", "source", "times")
+    taken = docs.join(copies, same_row(docs, copies) & docs.source.eqNullSafe(copies.source))
+    return taken.select("doc", F.explode(F.array_repeat(F.lit(0), F.col("times").cast("int")))).select("doc.*")

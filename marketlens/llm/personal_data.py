@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.rows import keyed_rows, same_row
 from marketlens.session import materialize
 
 # Kinds in the order in which spans are listed; the first four have exact formats.
@@ -213,7 +214,9 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
     def clean(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([t if t is None or not s else redact(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
 
-    rows = materialize(docs.select(
-        F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row"), scanned(F.col("text")).alias("scan")), "scanned")
+    rows = keyed_rows(docs)
+    scans = rows.select("id", "text_mark", scanned(F.col("doc.text")).alias("scan")).dropDuplicates(["id", "text_mark"])
+    scans = materialize(scans.withColumn("row", F.monotonically_increasing_id()), "scanned")
+    spans = _with_spans(scans).filter(F.size("all") > 0).select("id", "text_mark", "all")
     doc = F.col("doc").withField("text", clean("doc.text", "all"))
-    return _with_spans(rows).select(doc.alias("doc")).select("doc.*")
+    return rows.join(spans, same_row(rows, spans), "left").select(doc.alias("doc")).select("doc.*")

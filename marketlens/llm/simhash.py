@@ -21,11 +21,12 @@ from itertools import batched, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
 
 from marketlens.llm.components import LocalGroups, connected_components
+from marketlens.llm.rows import keyed_rows, same_row
 from marketlens.session import materialize
 
 SHINGLE_WORDS = 3
@@ -173,10 +174,11 @@ def drop_near_duplicates(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits:
     All columns are kept as they are.  Of rows that share the smallest
     doc_id, or have none, exactly one stays.
     """
-    marked = materialize(docs.select(
-        F.struct("*").alias("doc"), fingerprint_column(F.col("text"), width).alias("print"),
-        F.monotonically_increasing_id().alias("row")), "fingerprinted")
+    rows = keyed_rows(docs)
+    prints = materialize(rows.select("id", "text_mark", fingerprint_column(F.col("doc.text"), width).alias("print")), "fingerprints")
     # A struct orders nulls first; the flag puts rows without an id last.
-    key = F.struct(F.col("doc.doc_id").isNull().alias("none"), F.col("doc.doc_id").alias("id"), F.col("row"))
-    kept = near_duplicate_groups(marked.select("print", key.alias("key")), max_bits).select(F.col("first.row").alias("row")).distinct()
-    return marked.join(kept, "row", "left_semi").select("doc.*")
+    key = F.struct(F.col("id").isNull().alias("none"), "id", "text_mark")
+    kept = near_duplicate_groups(prints.select("print", key.alias("key")), max_bits).select("first.id", "first.text_mark").distinct()
+    copies = Window.partitionBy("id", "text_mark").orderBy("text_mark")
+    return rows.join(kept, same_row(rows, kept), "left_semi").withColumn(
+        "copy", F.row_number().over(copies)).filter("copy = 1").select("doc.*")

@@ -25,6 +25,19 @@ KEPT_PIECES = 700_000
 KEPT_LENGTH = 48
 
 
+def _byte_characters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Visible Latin-1 characters stand for themselves, all other bytes for the
+    characters from U+0100 on.
+    """
+    visible, others = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}, iter(range(0x100, 0x200))
+    return {b: b if b in visible else next(others) for b in range(256)}
+
+
+BYTE_CHARACTERS = _byte_characters()
+
+
 def tokenizer_path(folder: str | None = None) -> str:
     """The tokenizer file in ``folder``, by default the one named by TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -36,25 +49,33 @@ class PieceEncoder:
     def __init__(self, path: str) -> None:
         self.model = Tokenizer.from_file(path)
         self.model.encode_special_tokens = True
+        self.merges = self.model.model
         self.known: dict[str, bytes] = {}
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
         found = self.model.encode_batch_fast(pieces, add_special_tokens=False)
         return [array("I", e.ids).tobytes() for e in found]
 
+    def _encode_word(self, word: str) -> bytes:
+        """Ids of a space and a word of letters, which the model always takes as one piece."""
+        characters = f" {word}".encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        return array("I", [t.id for t in self.merges.tokenize(characters)]).tobytes()
+
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as bytes; the same as encoding the text in one call."""
         if not text:
             return b""
         first, *rest = PIECE_GAP.split(text) if DOUBLE_SPACE.search(text) else text.split(" ")
         ids = list(map(self.known.get, rest))
-        new = [p for p, i in zip(rest, ids) if i is None] if None in ids else []
-        start, *found = self._encode([first, *(" " + p for p in new)])
+        new = {p for p, i in zip(rest, ids) if i is None} if None in ids else set()
+        found = {p: self._encode_word(p) for p in new if p.isalpha()}
+        others = [p for p in new if p not in found]
+        start, *more = self._encode([first, *(" " + p for p in others)])
         if new:
-            more = iter(found)
-            ids = [next(more) if i is None else i for i in ids]
+            found.update(zip(others, more))
+            ids = [found[p] if i is None else i for p, i in zip(rest, ids)]
             if len(self.known) < KEPT_PIECES:
-                self.known.update((p, i) for p, i in zip(new, found) if len(p) <= KEPT_LENGTH)
+                self.known.update((p, i) for p, i in found.items() if len(p) <= KEPT_LENGTH)
         return b"".join([start, *ids])
 
 
