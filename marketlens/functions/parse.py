@@ -11,16 +11,16 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A calendar date written exactly as yyyy-MM-dd.
-ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+ISO_DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 # A local date-time: yyyy-MM-dd, then T or a space, then HH:mm:ss with an
 # optional fraction.
-LOCAL_DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?$"
+LOCAL_DATETIME_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?\z"
 # ISO 8601 as accepted for upload times and event times: yyyy-MM-dd,
 # optionally T or a space and HH:mm[:ss[.fraction]], optionally Z or +-HH:mm.
 ISO_TIMESTAMP_RE = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})"
     r"([T ]([0-9]{2}:[0-9]{2})(:[0-9]{2}(\.[0-9]+)?)?)?"
-    r"(Z|[+-][0-9]{2}:[0-9]{2})?$"
+    r"(Z|[+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 

@@ -1,6 +1,6 @@
 """Sales reports over cleaned transactions, shipments and sellers.
 
-Shorthand used below: *orders* are distinct ``transaction_id``; *buyers*
+Shorthand used below: *orders* are rows, as cleaning leaves one per ``transaction_id``; *buyers*
 distinct non-null ``buyer_id``; *gmv* the exact decimal sum of
 ``total_amount``; means are ``double(sum) / rows``; a *completion rate* is
 the COMPLETED share of gmv in percent, rounded half up to 2 places.
@@ -85,14 +85,18 @@ def shipments_per_transaction(sh: DataFrame) -> DataFrame:
 
 
 def sales_with_shipments(tx: DataFrame, sh: DataFrame) -> DataFrame:
-    """One row per (transaction, shipment) pair; transactions without shipments keep one row."""
+    """One row per (transaction, shipment) pair; transactions without shipments keep one row.
+
+    An inner join lets adaptive execution split a transaction with very many
+    shipments, which a left join can't; the others are added by an anti join.
+    """
     s = sh.select(
         "transaction_id", "shipment_id", "courier", "pickup_date", "actual_arrival", "shipping_cost",
         F.col("status").alias("shipment_status"),
     )
-    return tx.select("transaction_id", "order_date", "status", "total_amount").join(
-        s, "transaction_id", "left"
-    )
+    t = tx.select("transaction_id", "order_date", "status", "total_amount")
+    shipped = t.join(s, "transaction_id")
+    return shipped.unionByName(t.join(s, "transaction_id", "left_anti"), allowMissingColumns=True)
 
 
 def orphan_shipments(sh: DataFrame, tx: DataFrame) -> DataFrame:
@@ -128,7 +132,7 @@ def daily_gmv(tx: DataFrame, start_date: str | dt.date, end_date: str | dt.date)
     """Sales per (order_date, category) over an inclusive date range, all statuses."""
     rows = tx.filter(_in_range("order_date", start_date, end_date))
     agg = rows.groupBy("order_date", "category").agg(
-        F.count_distinct("transaction_id").alias("total_orders"),
+        F.count(F.lit(1)).alias("total_orders"),
         F.count_distinct("buyer_id").alias("unique_buyers"),
         F.sum("total_amount").alias("gmv_idr"),
         F.count(F.lit(1)).alias("_rows"),
@@ -149,7 +153,7 @@ def daily_gmv(tx: DataFrame, start_date: str | dt.date, end_date: str | dt.date)
 def _seller_completed_sales(tx: DataFrame) -> DataFrame:
     """COMPLETED sales per seller: orders, revenue, rows and distinct customers."""
     return tx.filter(_is_completed()).groupBy("seller_id").agg(
-        F.count_distinct("transaction_id").alias("total_transactions"),
+        F.count(F.lit(1)).alias("total_transactions"),
         F.sum("total_amount").alias("total_revenue"),
         F.count(F.lit(1)).alias("_rows"),
         F.count_distinct("buyer_id").alias("unique_customers"),
@@ -182,7 +186,7 @@ def top_sellers(tx: DataFrame, sellers: DataFrame, n: int = 10) -> DataFrame:
 def category_performance(tx: DataFrame) -> DataFrame:
     """Orders, sellers, buyers, GMV, order-value mean/min/max and completion per category."""
     agg = tx.groupBy("category").agg(
-        F.count_distinct("transaction_id").alias("total_orders"),
+        F.count(F.lit(1)).alias("total_orders"),
         F.count_distinct("seller_id").alias("unique_sellers"),
         F.count_distinct("buyer_id").alias("unique_buyers"),
         F.sum("total_amount").alias("total_gmv"),
@@ -207,7 +211,7 @@ def category_performance(tx: DataFrame) -> DataFrame:
 def view_category_performance(tx: DataFrame) -> DataFrame:
     """Published category view: orders, buyers, GMV, mean value, sellers, completion."""
     agg = tx.groupBy("category").agg(
-        F.count_distinct("transaction_id").alias("order_count"),
+        F.count(F.lit(1)).alias("order_count"),
         F.count_distinct("buyer_id").alias("unique_buyers"),
         F.sum("total_amount").alias("gmv"),
         F.count(F.lit(1)).alias("_rows"),
@@ -227,7 +231,7 @@ def view_category_performance(tx: DataFrame) -> DataFrame:
 
 def _province_completed(tx: DataFrame) -> DataFrame:
     return tx.filter(_is_completed()).groupBy("province").agg(
-        F.count_distinct("transaction_id").alias("orders"),
+        F.count(F.lit(1)).alias("orders"),
         F.count_distinct("buyer_id").alias("buyers"),
         F.sum("total_amount").alias("gmv"),
         F.count(F.lit(1)).alias("_rows"),
@@ -281,7 +285,7 @@ def daily_summary(tx: DataFrame, sh: DataFrame) -> DataFrame:
     agg = joined.groupBy(
         "order_date", "category", F.col("province").alias("buyer_province"), "payment_method"
     ).agg(
-        F.count_distinct("transaction_id").alias("order_count"),
+        F.count(F.lit(1)).alias("order_count"),
         F.count_distinct("buyer_id").alias("unique_buyers"),
         F.sum(weighted_amount).alias("gmv"),
         F.coalesce(F.sum(F.when(_is_completed(), weighted_amount)), F.lit(0)).alias("completed_gmv"),
@@ -356,7 +360,7 @@ def sales_by_seller(
         end_date = end_date if end_date is not None else d_end
     rows = tx.filter(_is_completed() & _in_range("order_date", start_date, end_date))
     agg = rows.groupBy(F.col("seller_id").alias("dimension")).agg(
-        F.count_distinct("transaction_id").alias("order_count"),
+        F.count(F.lit(1)).alias("order_count"),
         F.sum("total_amount").alias("gmv"),
         F.count(F.lit(1)).alias("_rows"),
     )

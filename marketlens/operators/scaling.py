@@ -6,6 +6,7 @@ size bound of one row), never collected into driver-side loops over data.
 
 from __future__ import annotations
 
+import itertools
 import logging
 
 from pyspark.sql import Column, DataFrame, Window
@@ -130,7 +131,6 @@ def kmeans_from_partition(
     k: int,
     initial: str,
     out: str = "cluster",
-    max_rounds: int = 1000,
 ) -> DataFrame:
     """Lloyd's k-means started from an existing partition ``initial`` (0..k-1).
 
@@ -144,7 +144,9 @@ def kmeans_from_partition(
     nearest to its own centroid.  No round can raise the total within-cluster
     squared distance, so the result is never worse than the starting
     partition.  A cluster that empties is re-seeded with the point farthest
-    from its centroid, which lowers the total further.
+    from its centroid, which lowers the total further; where every point lies
+    on its centroid, there are fewer different points than clusters and the
+    cluster stays empty.
     """
     spark = points.sparkSession
     dims = len(features)
@@ -170,9 +172,9 @@ def kmeans_from_partition(
     start = F.col(initial).cast("long")
     _, cents, sizes = sums(start, start, None)
     prev_cents = cents
-    for rnd in range(max_rounds):
+    for rnd in itertools.count():
         empty = [j for j in range(k) if sizes[j] == 0]
-        for j in empty:
+        for j in list(empty):
             live = [i for i in range(k) if sizes[i] and i not in empty]
             row = spark.createDataFrame([tuple(v for c in cents for v in c) + tuple(v for c in cents for v in c)], cent_schema)
             own = F.lit(None).cast("double")
@@ -182,7 +184,13 @@ def kmeans_from_partition(
                     diff = F.col(f) - F.col(f"_c{i}_{d}")
                     dist = diff * diff if dist is None else dist + diff * diff
                 own = F.when(assign == F.lit(i), dist).otherwise(own)
-            seed = fixed.crossJoin(F.broadcast(row)).orderBy(own.desc_nulls_last(), *features).select(*features).first()
+            seed = fixed.crossJoin(F.broadcast(row)).select(*features, own.alias("_own")).orderBy(
+                F.col("_own").desc_nulls_last(), *features).first()
+            if not seed or not seed["_own"]:
+                # Not a number is farther from every point than any centroid.
+                cents[j] = [float("nan")] * dims
+                empty.remove(j)
+                continue
             cents[j] = [float(seed[f]) for f in features]
             sizes[j] = 1
         row = spark.createDataFrame(
@@ -194,4 +202,3 @@ def kmeans_from_partition(
         if moved == 0 and not empty:
             return fixed.crossJoin(F.broadcast(row)).withColumn(out, assign).drop(*cols)
         prev_cents, cents = cents, new_cents
-    raise RuntimeError(f"k-means did not reach a fixed point in {max_rounds} rounds")

@@ -7,9 +7,9 @@ Every job takes ``(spark, data_dir, **parameters)``; ``data_dir`` holds one
 tables, score datasets, the metric store) write into a new run folder below
 the shared ``spark.checkpoint.dir`` and return what they wrote, read back.
 
-Reports take the cleaned feeds as their input.  Here the cleaning runs as
-part of the same plan, so Catalyst prunes every column a report does not
-need down to the raw scan.
+Reports take the cleaned feeds as their input.  Where ``data_dir`` holds the
+raw feeds, the cleaning runs as part of the same plan; it orders copies of a
+row by all columns, so it reads and shuffles them all.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from marketlens.plans import lake
 from marketlens.plans.warehouse import Warehouse
 from marketlens.session import run_dir
 from marketlens.sources import catalog
-from marketlens.sources.feeds import read_feed, read_typed, spread_small_scan, table_path
+from marketlens.sources.feeds import read_feed, read_typed, table_path
 from marketlens.sources.sinks import write_compact
 from marketlens.streaming import decode, metrics, store
 
@@ -54,7 +54,7 @@ def user_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event-stream records as delivered (encoded payloads)."""
-    return spread_small_scan(read_typed(spark, table_path(data_dir, "stream_records"), schemas.STREAM_RECORDS))
+    return read_typed(spark, table_path(data_dir, "stream_records"), schemas.STREAM_RECORDS)
 
 
 def metric_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -368,13 +368,13 @@ def decode_stream_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream records that cannot be decoded, with the first failing reason."""
-    return decode.stream_dead_letters(stream_records(spark, data_dir))
+    """Stream records that cannot be decoded, as the metric stream sets them aside while it runs."""
+    return dead_letter_table(spark, run_metric_store(spark, data_dir)).select("sequence_number", "arrival_ts", "data", "reason")
 
 
 def dead_letter_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Undecodable stream records per arrival hour and reason."""
-    return decode.dead_letter_summary(stream_dead_letters(spark, data_dir))
+    return decode.dead_letter_summary(decode.stream_dead_letters(stream_records(spark, data_dir)))
 
 
 def hourly_purchase_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ SELECT t.seller_id, s.seller_name, s.tier, s.province,
        CAST(t.total_revenue AS DOUBLE) / t.n AS avg_transaction_value,
        CAST(t.unique_customers AS BIGINT) AS unique_customers,
        s.rating AS seller_rating
-FROM (SELECT seller_id, count(DISTINCT transaction_id) AS total_transactions,
+FROM (SELECT seller_id, count(*) AS total_transactions,
              sum(total_amount) AS total_revenue, count(*) AS n,
              count(DISTINCT buyer_id) AS unique_customers
       FROM lake.transactions WHERE status = 'COMPLETED' GROUP BY seller_id) t
@@ -49,7 +49,7 @@ JOIN lake.sellers s ON t.seller_id = s.seller_id
 
 VIEW_CATEGORY_PERFORMANCE_SQL = """
 SELECT category,
-       CAST(count(DISTINCT transaction_id) AS BIGINT) AS order_count,
+       CAST(count(*) AS BIGINT) AS order_count,
        CAST(count(DISTINCT buyer_id) AS BIGINT) AS unique_buyers,
        CAST(sum(total_amount) AS DECIMAL(22,2)) AS gmv,
        CAST(sum(total_amount) AS DOUBLE) / count(*) AS aov,
@@ -63,7 +63,7 @@ GROUP BY category
 
 VIEW_PROVINCE_HEATMAP_SQL = """
 SELECT province,
-       CAST(count(DISTINCT transaction_id) AS BIGINT) AS order_count,
+       CAST(count(*) AS BIGINT) AS order_count,
        CAST(count(DISTINCT buyer_id) AS BIGINT) AS unique_buyers,
        CAST(sum(total_amount) AS DECIMAL(22,2)) AS gmv,
        CAST(sum(total_amount) AS DOUBLE) / count(*) AS aov

@@ -75,9 +75,9 @@ def recommended_conf(input_bytes: int | None = None, target_partition_bytes: int
     dimension only under the threshold), coalesces small shuffle partitions
     and splits skewed ones; scans are split at ``target_partition_bytes``.
     With ``input_bytes`` (the size of the largest input), the initial shuffle
-    partition count is one per GB of input (shuffles carry pruned columns and
-    partial aggregates, a fraction of the input), between 8 and 32768;
-    adaptive execution then coalesces or splits from measured sizes.
+    partition count is one per ``target_partition_bytes`` of input, at least 8;
+    adaptive execution then coalesces or splits from measured sizes.  Streams
+    keep their state in RocksDB, outside the executors' heap.
     """
     conf = {
         "spark.sql.session.timeZone": "UTC",
@@ -88,9 +88,11 @@ def recommended_conf(input_bytes: int | None = None, target_partition_bytes: int
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
         "spark.sql.sources.partitionOverwriteMode": "static",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if input_bytes:
-        conf["spark.sql.shuffle.partitions"] = str(min(32768, max(8, -(-input_bytes // (1 << 30)))))
+        conf["spark.sql.shuffle.partitions"] = str(max(8, -(-input_bytes // target_partition_bytes)))
     return conf
 
 

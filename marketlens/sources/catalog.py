@@ -1,8 +1,8 @@
 """A catalog of raw uploads for ad hoc lake queries.
 
 Raw files are registered as external tables in a ``raw`` namespace with the
-schema Spark infers from them (Parquet footers, or a sampled CSV header and
-values), so analysts can query uploads by name before any cleaning.
+schema Spark infers from them (Parquet footers, or a CSV header and
+all values), so analysts can query uploads by name before any cleaning.
 """
 
 from __future__ import annotations
@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marketlens.sources.feeds import is_csv
+
 RAW_NAMESPACE = "raw"
 
 
@@ -23,8 +25,8 @@ def register_raw_tables(spark: SparkSession, tables: dict[str, str], namespace_d
     listing = []
     counts = None
     for name, path in tables.items():
-        fmt = "csv" if path.lower().endswith(".csv") else "parquet"
-        options = " OPTIONS (header 'true', inferSchema 'true', samplingRatio '0.1')" if fmt == "csv" else ""
+        fmt = "csv" if is_csv(spark, path) else "parquet"
+        options = " OPTIONS (header 'true', inferSchema 'true')" if fmt == "csv" else ""
         spark.sql(f"DROP TABLE IF EXISTS {RAW_NAMESPACE}.{name}")
         spark.sql(f"CREATE TABLE {RAW_NAMESPACE}.{name} USING {fmt}{options} LOCATION '{path}'")
         table = spark.table(f"{RAW_NAMESPACE}.{name}")

@@ -2,7 +2,7 @@
 
 Raw feeds are bound to a fixed all-text schema by column name, never
 inferred, so a reordered or widened upload still lines up.  CSV and Parquet
-uploads are both accepted; the format follows the path's extension.
+uploads are both accepted, as files or folders.
 """
 
 from __future__ import annotations
@@ -15,16 +15,30 @@ from marketlens import schemas
 
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Header CSV, UTF-8, one record per line, every column bound by name."""
-    return (
+    """Header CSV, UTF-8, one record per line: a file, or a folder of files with one header.
+
+    Columns are bound by name, all as text: their order and further columns
+    don't matter, and a missing one is null.  A file whose header differs from
+    the others' fails instead of mixing columns up.
+    """
+    found = (
         spark.read.option("header", "true")
         .option("encoding", "UTF-8")
-        .option("multiLine", "false")
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", "false")
-        .schema(schema)
         .csv(path)
     )
+    return found.select([
+        (F.col(f"`{f.name}`") if f.name in found.columns else F.lit(None)).cast("string").alias(f.name) for f in schema.fields])
+
+
+def is_csv(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a CSV file or a folder that holds some."""
+    name = path.lower().rstrip("/")
+    if name.endswith((".csv", ".parquet")):
+        return name.endswith(".csv")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").option("pathGlobFilter", "*.csv*")
+    return not files.load(path).select("path").isEmpty()
 
 
 def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -35,28 +49,13 @@ def parquet_scan(spark: SparkSession, path: str, schema: StructType | None = Non
     return reader.parquet(path)
 
 
-def spread_small_scan(df: DataFrame) -> DataFrame:
-    """Spread a scan that arrives in fewer splits than the cluster has task slots.
-
-    A single Parquet row group or an unsplittable file is read by one task,
-    which would then do all the text parsing alone.  Such a scan is spread
-    round-robin over the task slots first; a scan with enough splits (any
-    large dataset) is left as it is, so this never adds a shuffle at scale.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
-
-
 def read_feed(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """A raw feed at ``path`` with the all-text ``schema``; CSV or Parquet by extension."""
-    if path.lower().rstrip("/").endswith(".csv"):
-        return spread_small_scan(csv_scan(spark, path, schema))
+    """A raw feed at ``path`` with the all-text ``schema``, uploaded as CSV or Parquet."""
+    if is_csv(spark, path):
+        return csv_scan(spark, path, schema)
     df = parquet_scan(spark, path, schema)
     # Parquet uploads may carry typed columns; the cleaning jobs expect text.
-    typed = df.select([F.col(f.name).cast("string").alias(f.name) for f in schema.fields])
-    return spread_small_scan(typed)
+    return df.select([F.col(f.name).cast("string").alias(f.name) for f in schema.fields])
 
 
 def read_raw_transactions(spark: SparkSession, path: str) -> DataFrame:

@@ -16,8 +16,8 @@ from marketlens.functions import wall_clock_timestamp
 
 # Standard base64 with padding: groups of four characters of the standard
 # alphabet, the last group optionally ending in "=" or "==".
-BASE64_RE = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
-PAYLOAD_SCHEMA = "event_type string, event_timestamp string, amount string, user_id string"
+BASE64_RE = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\z"
+PAYLOAD_FIELDS = ("event_type", "event_timestamp", "amount", "user_id")
 DEFAULT_EVENT_TYPE = "UNKNOWN"
 DEFAULT_USER = "unknown"
 
@@ -44,11 +44,14 @@ def with_payload(records: DataFrame) -> DataFrame:
     data = F.col("data")
     raw = F.try_to_binary(data, F.lit("base64"))
     text = raw.cast("string")
-    payload = F.from_json(text, PAYLOAD_SCHEMA)
+    # A strict parser reads the values, so numbers keep all their digits.
+    parsed = F.try_parse_json(F.when(F.is_valid_utf8(text), text))
+    payload = F.struct(*[F.try_variant_get(parsed, f"$.{name}", "string").alias(name) for name in PAYLOAD_FIELDS])
     is_b64 = data.rlike(BASE64_RE) & raw.isNotNull()
     is_utf8 = F.is_valid_utf8(text)
-    # One JSON object and nothing after it: the keys parse and the text is braced.
-    is_object = F.json_object_keys(text).isNotNull() & text.rlike(r"(?s)^\s*\{.*\}\s*$")
+    # The parser stops after the first value: as an array's only element nothing can follow it.
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    is_object = parsed.isNotNull() & alone & text.rlike(r"(?s)^\s*\{.*\}\s*\z")
     ts_text = payload.getField("event_timestamp")
     amount_text = payload.getField("amount")
     reason = (

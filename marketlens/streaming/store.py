@@ -49,14 +49,17 @@ def _as_glob(path: str) -> str:
     return f"{p[:-1]}[{p[-1]}]"
 
 
-def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int = 1) -> DataFrame:
+def event_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Micro-batch source of encoded stream records: Parquet files under ``path``
-    (a folder, read in arrival order) or a single Parquet file."""
-    return (
-        spark.readStream.schema(schemas.STREAM_RECORDS)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(path if path.endswith("/") else _as_glob(path))
-    )
+    (a folder, read in arrival order) or a single Parquet file.
+
+    A micro-batch takes all files that have arrived, or at most
+    ``max_files_per_trigger``.
+    """
+    reader = spark.readStream.schema(schemas.STREAM_RECORDS)
+    if max_files_per_trigger is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(path if path.endswith("/") else _as_glob(path))
 
 
 def hourly_deltas(events: DataFrame, written_at: dt.datetime) -> DataFrame:

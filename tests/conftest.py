@@ -45,5 +45,5 @@ def spark() -> SparkSession:
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="marketlens-test-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="marketlens-test-"))
     yield session

@@ -138,7 +138,7 @@ def test_run_step_status_matches_fold(spark, request, folder):
     assert_same_rows(got, _fold_runs(_rows(f"{d}/run_log.parquet")), "run_step_status")
 
 
-ISO = re.compile(r"^(\d{4}-\d{2}-\d{2})([T ](\d{2}):(\d{2})(:(\d{2})(\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?$")
+ISO = re.compile(r"^(\d{4}-\d{2}-\d{2})([T ](\d{2}):(\d{2})(:(\d{2})(\.\d+)?)?)?(Z|[+-]\d{2}:\d{2})?\Z")
 
 
 def _wall(text):
@@ -179,7 +179,7 @@ def test_validate_arrivals_matches_python(spark, request, folder):
     assert_same_rows(got, [_validate(r) for r in _rows(f"{d}/file_arrivals.parquet")], "validate_arrivals")
 
 
-B64 = re.compile(r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$")
+B64 = re.compile(r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?\Z")
 
 
 def _decode(rec):
@@ -290,12 +290,12 @@ def test_stream_store_equals_batch_across_batches_and_restart(spark, odd_dir, tm
     for i in range(3):
         f = next((src / f"part-{i}").glob("*.parquet"))
         shutil.copy(f, staging / f"{i}.parquet")
-    q = store.start_metric_stream(store.event_stream(spark, str(staging) + "/"), store_dir, ckpt, snapshot_every=2)
+    q = store.start_metric_stream(store.event_stream(spark, str(staging) + "/", max_files_per_trigger=1), store_dir, ckpt, snapshot_every=2)
     q.awaitTermination()
     for i in range(3, 5):
         f = next((src / f"part-{i}").glob("*.parquet"))
         shutil.copy(f, staging / f"{i}.parquet")
-    q = store.start_metric_stream(store.event_stream(spark, str(staging) + "/"), store_dir, ckpt, snapshot_every=2)
+    q = store.start_metric_stream(store.event_stream(spark, str(staging) + "/", max_files_per_trigger=1), store_dir, ckpt, snapshot_every=2)
     q.awaitTermination()
     assert (tmp_path / "store" / "snapshots" / "upto=3").is_dir()
     items = jobs.metric_items(spark, odd_dir)

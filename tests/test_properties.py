@@ -41,15 +41,3 @@ def test_ntile_formula_matches_bucket_sizes(spark):
         sizes = [q + 1 if i < r else q for i in range(4)]
         expected = [b for b, size in enumerate(sizes) for _ in range(size)]
         assert [b for _, b in sorted(pairs)] == expected
-
-
-def test_spread_small_scan_only_touches_narrow_scans(spark):
-    from marketlens.sources.feeds import spread_small_scan
-
-    slots = spark.sparkContext.defaultParallelism
-    wide = spark.range(0, 10_000, numPartitions=slots * 2)
-    assert spread_small_scan(wide) is wide
-    narrow = spark.range(0, 10_000, numPartitions=1)
-    spread = spread_small_scan(narrow)
-    assert spread.rdd.getNumPartitions() == slots
-    assert sorted(r[0] for r in spread.collect()) == list(range(10_000))
