@@ -124,7 +124,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_DOCUM
 
     known = docs.filter("text is not null").select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     found = known.select("doc_id", "quality", numbers("text").alias("numbers")).toArrow().sort_by([("doc_id", "ascending"), ("quality", "ascending")])
-    rows = np.array(found["numbers"].to_pylist(), dtype=np.float64).reshape(len(found), -1)
+    rows = np.array(found["numbers"].to_pylist(), dtype=np.float64).reshape(len(found), len(statistics(None)))
     return grow_trees(rows, found["quality"].to_numpy().astype(np.float64))
 
 
