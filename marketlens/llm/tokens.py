@@ -18,6 +18,8 @@ from tokenizers import Tokenizer
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Where a text may be cut without changing its ids.
 PIECE_GAP = re.compile(r"(?<=\S) (?=\S)")
+# Marks that end a word without ever joining it.
+MARKS = ".,;:!?"
 DOUBLE_SPACE = re.compile(r"\s\s")
 # Pieces kept per worker (about 200 bytes each) and the longest piece kept; the
 # first met are the most frequent, all others are encoded again when they return.
@@ -51,6 +53,7 @@ class PieceEncoder:
         self.model.encode_special_tokens = True
         self.merges = self.model.model
         self.known: dict[str, bytes] = {}
+        self.marks = dict(zip(MARKS, self._encode(list(MARKS))))
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
         found = self.model.encode_batch_fast(pieces, add_special_tokens=False)
@@ -61,6 +64,15 @@ class PieceEncoder:
         characters = f" {word}".encode().decode("latin-1").translate(BYTE_CHARACTERS)
         return array("I", [t.id for t in self.merges.tokenize(characters)]).tobytes()
 
+    def _encode_plain(self, piece: str) -> bytes | None:
+        """Ids of a word, or of a word and one mark after it, which are two pieces to the model; None for others."""
+        if piece.isalpha():
+            return self._encode_word(piece)
+        mark = self.marks.get(piece[-1:])
+        if mark and (word := piece[:-1]).isalpha():
+            return (self.known.get(word) or self._encode_word(word)) + mark
+        return None
+
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as bytes; the same as encoding the text in one call."""
         if not text:
@@ -68,7 +80,7 @@ class PieceEncoder:
         first, *rest = PIECE_GAP.split(text) if DOUBLE_SPACE.search(text) else text.split(" ")
         ids = list(map(self.known.get, rest))
         new = {p for p, i in zip(rest, ids) if i is None} if None in ids else set()
-        found = {p: self._encode_word(p) for p in new if p.isalpha()}
+        found = {p: plain for p in new if (plain := self._encode_plain(p))}
         others = [p for p in new if p not in found]
         start, *more = self._encode([first, *(" " + p for p in others)])
         if new:
