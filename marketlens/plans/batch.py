@@ -17,13 +17,13 @@ import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
 from marketlens.operators import cleaning, reports, scoring, validation
 from marketlens.plans import lake
+from marketlens.plans.jobs import log_distribution
 from marketlens.plans.warehouse import Warehouse
 from marketlens.session import run_dir
 from marketlens.sources.feeds import read_typed, table_path
@@ -36,11 +36,8 @@ FEEDS = {"transactions": "raw_transactions", "shipments": "raw_shipments", "sell
 
 def _complete(spark: SparkSession, path: str) -> bool:
     """Whether a step's Parquet output at ``path`` was written to the end."""
-    try:
-        spark.read.text(f"{path}/_SUCCESS").limit(1).count()
-        return True
-    except AnalysisException:
-        return False
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
 
 
 def _step(spark: SparkSession, name: str, path: str, run: Callable[[], None]) -> None:
@@ -92,10 +89,16 @@ def nightly_batch_run(spark: SparkSession, data_dir: str, root: str | None = Non
         _step(spark, "refresh_summary", summary_path, refresh)
 
     def score_then_segment() -> None:
-        _step(spark, "score_sellers", scores_path, lambda: write_compact(
-            scoring.seller_scores(scoring.seller_features(clean["transactions"], clean["sellers"])), scores_path))
-        _step(spark, "segment_buyers", segments_path, lambda: write_compact(
-            scoring.user_segments(clean["transactions"]), segments_path))
+        def score() -> None:
+            write_compact(scoring.seller_scores(scoring.seller_features(clean["transactions"], clean["sellers"])), scores_path)
+            log_distribution("seller_scores", spark.read.schema(schemas.SELLER_SCORES).parquet(scores_path))
+
+        def segment() -> None:
+            write_compact(scoring.user_segments(clean["transactions"]), segments_path)
+            log_distribution("user_segments", spark.read.schema(schemas.USER_SEGMENTS).parquet(segments_path))
+
+        _step(spark, "score_sellers", scores_path, score)
+        _step(spark, "segment_buyers", segments_path, segment)
 
     with ThreadPoolExecutor(max_workers=2) as pool:
         for done in [pool.submit(load_then_refresh), pool.submit(score_then_segment)]:

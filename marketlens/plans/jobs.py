@@ -255,7 +255,8 @@ def _seller_scores_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.seller_scores(seller_features(spark, data_dir))
 
 
-def _log_distribution(name: str, df: DataFrame) -> None:
+def log_distribution(name: str, df: DataFrame) -> None:
+    """Log the number of rows of each segment label."""
     for row in scoring.segment_distribution(df).collect():
         log.info("%s: %s = %d", name, row["segment_label"], row["count"])
 
@@ -265,7 +266,7 @@ def seller_scores(spark: SparkSession, data_dir: str, out_dir: str | None = None
     path = f"{out_dir or run_dir(spark, 'scores')}/seller_scores"
     write_compact(_seller_scores_plan(spark, data_dir), path)
     written = spark.read.schema(schemas.SELLER_SCORES).parquet(path)
-    _log_distribution("seller_scores", written)
+    log_distribution("seller_scores", written)
     return written
 
 
@@ -285,7 +286,7 @@ def user_segments(spark: SparkSession, data_dir: str, out_dir: str | None = None
     path = f"{out_dir or run_dir(spark, 'scores')}/user_segments"
     write_compact(scoring.user_segments(cleaned(spark, data_dir, "transactions")), path)
     written = spark.read.schema(schemas.USER_SEGMENTS).parquet(path)
-    _log_distribution("user_segments", written)
+    log_distribution("user_segments", written)
     return written
 
 

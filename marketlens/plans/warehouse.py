@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -113,32 +114,37 @@ class Warehouse:
         """Loads cleaned feeds into the staging tables, one status row per table.
 
         Columns are chosen by name; audit and partition columns are not
-        loaded.  A table whose rows have a null in a required column fails
-        and is left unchanged (``rows_loaded`` 0); the others still load.
+        loaded.  A table that can't be read, or whose rows have a null in a
+        required column, fails and is left unchanged (``rows_loaded`` 0, the
+        reason is logged); the others still load.
         """
         if mode not in ("overwrite", "append"):
             raise ValueError(f"mode must be 'overwrite' or 'append', got {mode!r}")
         self.ensure_staging_tables()
         results = []
-        for table, (schema, _, required) in STAGING.items():
+        for table in STAGING:
             if table not in frames:
                 continue
-            typed = frames[table].select([F.col(f.name).cast(f.dataType) for f in schema.fields])
-            any_null = F.lit(False)
-            for c in required:
-                any_null = any_null | F.col(c).isNull()
-            bad = typed.filter(any_null)
-            if bad.limit(1).count() > 0:
-                log.warning("staging load of %s failed: null in a required column %s", table, required)
+            try:
+                results.append((table, "FINISHED", self._load_staging_table(table, frames[table], mode)))
+            except (PySparkException, ValueError) as reason:
+                log.warning("staging load of %s failed: %s", table, reason)
                 results.append((table, "FAILED", 0))
-                continue
-            loaded = Observation(f"staging_{table}")
-            typed.observe(loaded, F.count(F.lit(1)).alias("n")).write.insertInto(
-                f"staging.{table}", overwrite=(mode == "overwrite")
-            )
-            results.append((table, "FINISHED", int(loaded.get["n"])))
         return self.spark.createDataFrame(results, "table_name string, status string, rows_loaded bigint")
 
+    def _load_staging_table(self, table: str, rows: DataFrame, mode: str) -> int:
+        """Loads one staging table and returns its number of new rows; raises before writing if a required value is null."""
+        schema, _, required = STAGING[table]
+        typed = rows.select([F.col(f.name).cast(f.dataType) for f in schema.fields])
+        any_null = F.lit(False)
+        for c in required:
+            any_null = any_null | F.col(c).isNull()
+        if typed.filter(any_null).limit(1).count() > 0:
+            raise ValueError(f"null in a required column {required}")
+        loaded = Observation(f"staging_{table}")
+        typed.observe(loaded, F.count(F.lit(1)).alias("n")).write.insertInto(f"staging.{table}", overwrite=(mode == "overwrite"))
+        return int(loaded.get["n"])
+
     def register_lake(self, paths: dict[str, str]) -> None:
         """Registers cleaned lake datasets as ``lake.<feed>`` tables, with their partitions."""
         self.ensure_namespaces()

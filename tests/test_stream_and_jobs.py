@@ -103,6 +103,16 @@ def test_warehouse_staging_load(spark, odd_dir):
     assert again["sellers"]["rows_loaded"] == status["sellers"][1]
 
 
+def test_staging_load_goes_on_after_an_unreadable_table(spark, odd_dir, caplog):
+    from marketlens.plans.warehouse import Warehouse
+    from marketlens.session import run_dir
+
+    frames = {"shipments": spark.range(3), "sellers": jobs.cleaned(spark, odd_dir, "sellers")}
+    status = {r["table_name"]: r["status"] for r in Warehouse(spark, run_dir(spark, "unreadable")).staging_load(frames).collect()}
+    assert status == {"shipments": "FAILED", "sellers": "FINISHED"}
+    assert "staging load of shipments failed" in caplog.text
+
+
 def test_score_tables_publish_counts(spark, data_dir):
     got = {r["tbl"]: r["cnt"] for r in jobs.score_tables_publish(spark, data_dir).collect()}
     assert got == {"seller_scores": jobs.seller_features(spark, data_dir).count(),
@@ -119,15 +129,17 @@ def test_raw_feed_catalog_registers_queryable_tables(spark, odd_dir):
     assert {r["column_name"] for r in listing if r["table_name"] == "raw_transactions"} >= {"transaction_id", "status"}
 
 
-def test_nightly_batch_run_counts_and_resume(spark, odd_dir):
+def test_nightly_batch_run_counts_and_resume(spark, odd_dir, caplog):
     from marketlens.session import run_dir
 
+    caplog.set_level("INFO", "marketlens")
     root = run_dir(spark, "nightly-test")
     first = {r["table_name"]: r["row_count"] for r in batch.nightly_batch_run(spark, odd_dir, root).collect()}
     assert first["transactions"] == jobs.cleaned(spark, odd_dir, "transactions").count()
     assert first["sellers"] == jobs.cleaned(spark, odd_dir, "sellers").count()
     assert first["user_segments"] == jobs.rfm_features(spark, odd_dir).count()
     assert first["daily_summary"] == jobs.daily_summary_refresh(spark, odd_dir).count()
+    assert "seller_scores: " in caplog.text and "user_segments: " in caplog.text
     # A rerun of the same run resumes: every step is complete, nothing is duplicated.
     again = {r["table_name"]: r["row_count"] for r in batch.nightly_batch_run(spark, odd_dir, root).collect()}
     assert again == first
