@@ -163,7 +163,8 @@ def simhash_components(docs: DataFrame, width: int = SHINGLE_WORDS, max_bits: in
     the group has no other id.  Other columns are ignored.
     """
     prints = materialize(docs.select("doc_id", fingerprint_column(F.col("text"), width).alias("print")), "fingerprints")
-    groups = near_duplicate_groups(prints.withColumnRenamed("doc_id", "key"), max_bits)
+    # Both sides of the join come from files, so adaptive execution can split a fingerprint that very many texts share.
+    groups = materialize(near_duplicate_groups(prints.withColumnRenamed("doc_id", "key"), max_bits), "groups")
     return prints.join(groups, "print").select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), F.col("first").alias("component_id"))
 

@@ -156,6 +156,14 @@ def test_cut_texts_have_the_ids_of_whole_ones():
         assert found.encode(text) == np.array(found.model.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
 
+@pytest.mark.parametrize("text", [
+    "don't, it's. ok?! y,, end.", ". , ; :", "é, ñandú. 中文, ٣, ª, ǅ.", "a. a, a", "line.\nNext, line;"])
+def test_marks_after_words_keep_their_ids(text):
+    found = encoder(tokenizer_path())
+    expected = np.array(found.model.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
+    assert found.encode(text) == expected == found.encode(text)
+
+
 def test_mix_comes_near_its_targets(docs, rows):
     assert mixing.target_sizes([1, 100, 100]) == [3.0, 132.0, 66.0]
     got = mixing.mix_sources(docs, block_words=8).collect()
