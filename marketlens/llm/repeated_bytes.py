@@ -55,10 +55,10 @@ def _cut_out(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.Recor
         for k, (text, runs) in enumerate(zip(texts, batch.column("runs").to_pylist())):
             row = pa.array(np.full(len(runs), k))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(row), batch.column("mark").take(row), pa.array([r["core"] for r in runs]),
+                [batch.column("row").take(row), batch.column("mark").take(row), pa.array([r["core"] for r in runs]),
                  pa.array([r["first"] for r in runs], pa.int32()),
                  pa.array([text[r["first"] : r["first"] + r["count"] + width - 1] for r in runs], pa.binary())],
-                ["doc_id", "mark", "core", "first", "part"])
+                ["row", "mark", "core", "first", "part"])
 
 
 def _search_shards(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
@@ -72,11 +72,11 @@ def _search_shards(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa
         # Neighbouring windows of one run go back as one row.
         new = np.append(True, (np.diff(first) != 1) | (np.diff(row) != 0))[: len(first)]
         at = np.flatnonzero(new)
-        part = table.select(["doc_id", "mark"]).take(pa.array(row[at])).combine_chunks()
+        part = table.select(["row", "mark"]).take(pa.array(row[at])).combine_chunks()
         count = np.diff(np.append(at, len(first)))
         columns = [c.combine_chunks() for c in part.columns]
         return pa.RecordBatch.from_arrays(
-            [*columns, pa.array(first[at].astype(np.int32)), pa.array(count.astype(np.int32))], ["doc_id", "mark", "first", "count"])
+            [*columns, pa.array(first[at].astype(np.int32)), pa.array(count.astype(np.int32))], ["row", "mark", "first", "count"])
 
     def shards(table: pa.Table, last: bool) -> Iterator[pa.RecordBatch]:
         """Search whole cores, up to SHARD_BYTES at once; keep the rest unless it is the last."""
@@ -116,7 +116,7 @@ def remove_repeated_bytes(docs: DataFrame, width: int = WINDOW_BYTES, core: int
     """
     texts = keyed(docs)
     repeated, looked_at = window_runs(texts, byte_symbols, width, core)
-    usual = looked_at.filter(F.col("rivals") <= SHARD_RIVALS).select("doc_id", "mark", "core", "first", "count")
+    usual = looked_at.filter(F.col("rivals") <= SHARD_RIVALS).select("row", "mark", "core", "first", "count")
     parts = with_text(usual, texts).mapInArrow(partial(_cut_out, width=width), f"{KEY_TYPES}, core long, first int, part binary")
     searched = parts.repartition("core").sortWithinPartitions("core").mapInArrow(
         partial(_search_shards, width=width), f"{KEY_TYPES}, first int, count int")

@@ -14,15 +14,18 @@ from marketlens.llm.windows import WindowHashes, core_runs
 from marketlens.session import materialize
 
 Symbols = Callable[[bytes], np.ndarray]
-# A row is known by its doc_id and a hash of its text, so that repeated ids don't mix.
-KEY = ["doc_id", "mark"]
-KEY_TYPES = "doc_id long, mark int"
+# A row is known by two hashes of its doc_id and text, 128 bits together, so that
+# neither repeated nor missing ids mix.
+KEY = ["row", "mark"]
+KEY_TYPES = "row long, mark long"
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    """(doc_id, mark, text) of every row; a null text is empty."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.hash(text).alias("mark"), text.alias("text"))
+    """(doc_id, row, mark, text) of every row; a null text is empty."""
+    text, doc_id = F.coalesce(F.col("text"), F.lit("")), F.col("doc_id").cast("long")
+    # The literal in front gives the second hash another seed.
+    return docs.select(
+        doc_id.alias("doc_id"), F.xxhash64(text, doc_id).alias("row"), F.xxhash64(F.lit(1), text, doc_id).alias("mark"), text.alias("text"))
 
 
 def _runs(batches: Iterator[pa.RecordBatch], symbols: Symbols, width: int, core: int) -> Iterator[pa.RecordBatch]:
@@ -33,15 +36,15 @@ def _runs(batches: Iterator[pa.RecordBatch], symbols: Symbols, width: int, core:
             continue
         cores, spans, first, count, own = (np.concatenate(x) for x in zip(*found))
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id").take(rows), batch.column("mark").take(rows), pa.array(cores.view(np.int64)),
+            [batch.column("row").take(rows), batch.column("mark").take(rows), pa.array(cores.view(np.int64)),
              pa.array(spans.view(np.int64)), pa.array(first.astype(np.int32)), pa.array(count.astype(np.int32)), pa.array(own)],
-            ["doc_id", "mark", "core", "span", "first", "count", "own"])
+            ["row", "mark", "core", "span", "first", "count", "own"])
 
 
 def window_runs(texts: DataFrame, symbols: Symbols, width: int, core: int) -> tuple[DataFrame, DataFrame]:
     """Runs of windows that are repeated as a whole, and runs that have to be looked at.
 
-    Both have (doc_id, mark, first, count).  A run is looked at if a different
+    Both have (row, mark, first, count).  A run is looked at if a different
     one has the same core or if it may repeat itself; of equal runs only one
     is, with the number of different runs of its core in ``rivals``.
     """
@@ -58,11 +61,10 @@ def window_runs(texts: DataFrame, symbols: Symbols, width: int, core: int) -> tu
 
 
 def with_text(runs: DataFrame, texts: DataFrame) -> DataFrame:
-    """(doc_id, mark, text, runs): the texts that have ``runs``, with all of them."""
+    """(row, mark, text, runs): the texts that have ``runs``, with all of them."""
     fields = [c for c in runs.columns if c not in KEY]
     listed = runs.groupBy(*KEY).agg(F.collect_list(F.struct(*fields)).alias("runs"))
-    same = texts.doc_id.eqNullSafe(listed.doc_id) & (texts.mark == listed.mark)
-    return texts.join(listed, same).select(texts.doc_id, texts.mark, "text", "runs")
+    return texts.join(listed, KEY).select(*KEY, "text", "runs")
 
 
 def _hashes(batches: Iterator[pa.RecordBatch], symbols: Symbols, width: int) -> Iterator[pa.RecordBatch]:
@@ -73,12 +75,12 @@ def _hashes(batches: Iterator[pa.RecordBatch], symbols: Symbols, width: int) ->
             hashes = WindowHashes(symbols(text)).of_width(width)[at]
             row = pa.array(np.full(len(at), k))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id").take(row), batch.column("mark").take(row), pa.array(hashes.view(np.int64)), pa.array(at.astype(np.int32))],
-                ["doc_id", "mark", "hash", "first"])
+                [batch.column("row").take(row), batch.column("mark").take(row), pa.array(hashes.view(np.int64)), pa.array(at.astype(np.int32))],
+                ["row", "mark", "hash", "first"])
 
 
 def counted_windows(runs: DataFrame, texts: DataFrame, symbols: Symbols, width: int) -> DataFrame:
-    """Windows of ``runs`` that another window equals, counted one by one: (doc_id, mark, first, count)."""
+    """Windows of ``runs`` that another window equals, counted one by one: (row, mark, first, count)."""
     windows = with_text(runs.select(*KEY, "first", "count"), texts).mapInArrow(
         partial(_hashes, symbols=symbols, width=width), f"{KEY_TYPES}, hash long, first int")
     windows = materialize(windows, "windows")
@@ -89,5 +91,4 @@ def counted_windows(runs: DataFrame, texts: DataFrame, symbols: Symbols, width:
 def with_repeats(texts: DataFrame, found: DataFrame) -> DataFrame:
     """Every text with the list ``repeats`` of its repeated windows (first, count), null if it has none."""
     listed = found.groupBy(*KEY).agg(F.collect_list(F.struct("first", "count")).alias("repeats"))
-    same = texts.doc_id.eqNullSafe(listed.doc_id) & (texts.mark == listed.mark)
-    return texts.join(listed, same, "left").select(texts.doc_id, "text", "repeats")
+    return texts.join(listed, KEY, "left").select("doc_id", "text", "repeats")

@@ -10,9 +10,11 @@ def keyed_rows(docs: DataFrame) -> DataFrame:
     """(doc, id, text_mark): each row as a struct, its doc_id and a hash of its text.
 
     Rows are found again by id and hash, which works without unique ids and
-    without writing the texts anywhere.  Rows that agree in both are copies.
+    without writing the texts anywhere.  Rows that agree in both are copies; the
+    hash is long enough for that even where no row has an id.
     """
-    return docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), F.hash("text").alias("text_mark"))
+    mark = F.coalesce(F.unhex(F.sha2("text", 256)), F.lit(b""))
+    return docs.select(F.struct("*").alias("doc"), F.col("doc_id").alias("id"), mark.alias("text_mark"))
 
 
 def same_row(a: DataFrame, b: DataFrame) -> Column:

@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from marketlens.llm import mixing, near_vectors, packing, personal_data, phrases, quality, repeated_bytes, repeated_words, simhash, token_store
@@ -228,6 +229,18 @@ def test_near_vectors(spark):
     assert [tuple(r)[:3] for r in got] == expected
 
 
+def test_texts_without_ids_stay_apart(spark):
+    # Made up for the test: two texts with the same 32-bit hash, of which only the first has a repeated passage and an address.
+    passage, other = " ".join(f"w{i}" for i in range(35)), " ".join(f"v{i}" for i in range(45))
+    texts = [f"{passage} write to a4075@mail.example.org", f"{other} 230352"]
+    docs = spark.createDataFrame([(None, t) for t in texts], "doc_id long, text string")
+    assert docs.select(F.hash("text")).distinct().count() == 1
+    assert {r.text for r in personal_data.redact_personal_data(docs).collect()} == {f"{passage} write to [EMAIL]", texts[1]}
+    assert {r.text for r in simhash.drop_near_duplicates(docs.unionAll(docs)).collect()} == set(texts)
+    repeated = docs.unionAll(spark.createDataFrame([(1, passage)], docs.schema))
+    assert {r.kept for r in repeated_words.remove_repeated_words(repeated).collect()} == {"write to a4075@mail.example.org", texts[1], ""}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for found in (
