@@ -91,8 +91,11 @@ def _laid_out(rows: DataFrame, weights: tuple[int, ...], max_passes: int, block_
     known = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name")
     placed = _running(known.withColumn("bucket", F.pmod("mark", F.lit(buckets))), ["source_no"], "bucket", ["mark", "row"], F.col("size"))
     blocks = F.ceil(F.col("source_size") / block_words)
-    used = slot_schedule(spark, targets, block_words).join(F.broadcast(sources), "source_no").select(
-        "source_no", (F.col("nth") % blocks).alias("block")).groupBy("source_no", "block").agg(F.count("*").alias("times"))
+    # The schedule may name a source once too often, or a very small one not at all.
+    slots = slot_schedule(spark, targets, block_words).join(F.broadcast(sources), "source_no").filter(
+        F.col("nth") < max_passes * blocks).select("source_no", (F.col("nth") % blocks).alias("block"), F.lit(1).alias("n"))
+    least = sources.filter("target > 0").select("source_no", F.lit(0).cast("long").alias("block"), F.lit(0).alias("n"))
+    used = slots.unionByName(least).groupBy("source_no", "block").agg(F.greatest(F.sum("n"), F.lit(1)).alias("times"))
     return placed, used
 
 

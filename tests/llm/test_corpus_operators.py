@@ -241,6 +241,15 @@ def test_texts_without_ids_stay_apart(spark):
     assert {r.kept for r in repeated_words.remove_repeated_words(repeated).collect()} == {"write to a4075@mail.example.org", texts[1], ""}
 
 
+def test_small_sources_beside_large_ones(spark):
+    # One document per small source, some shorter than a block.
+    sizes = [1 + i % 16 for i in range(400)] + [6000, 9000]
+    docs = spark.createDataFrame([(i, "word " * n, f"s{i:03}") for i, n in enumerate(sizes)], "doc_id long, text string, source string")
+    got = mixing.mix_sources(docs, block_words=8).collect()
+    assert len(got) == len(sizes) and all(0 < r.taken <= 3 * r["size"] for r in got)
+    assert {r.doc_id for r in mixing.mixed_documents(docs, block_words=8).select("doc_id").collect()} >= set(range(400))
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     for found in (
