@@ -6,7 +6,9 @@ of a bootstrap: the words before a seed form a lexical pattern, every
 identifier-like value that follows a pattern is an instance, and the graph of
 patterns and instances is scored in rounds.  A pattern is trusted as far as its
 instances are of one kind, an unknown value as far as its best pattern.
-Values that only follow trusted patterns are found that way.
+The texts are then read again for whatever follows a trusted pattern, in any
+form.  Those values count in a second scoring, and the ones whose pattern is
+still trusted are found that way.
 """
 
 from __future__ import annotations
@@ -41,7 +43,11 @@ SECRET = re.compile(r"(?<![A-Za-z0-9])(?:[0-9a-f]{16,}+|[0-9A-Z]{16,}+)(?![A-Za-
 WITH_DIGIT = re.compile(r"(?<!\S)(?=[^\s0-9]*+[0-9])\S++")
 # Name and sign in front of a value that is written without a space, as in key=value.
 LABEL = re.compile(r"[^\W\d_][^\s=:]*+[=:][\"'(<]*|[\"'(<\[{]+")
+# Digits in groups, as in (555) 010-2030 or 12 34 56.
+GROUPS = re.compile(r"[+(]{0,2}[0-9]++(?:[ ().-]{1,2}[0-9]++)++(?!\w)")
+WORD = re.compile(r"\S++")
 TRAILING = "\"')>]}.,;:!?"
+LABEL_ENDS = "=:\"'(<[{"
 PATTERN_CHARS = 40
 VALUE_CHARS = 6
 
@@ -121,6 +127,53 @@ def scan(text: str | None) -> dict:
     return {"spans": [dict(zip(("kind", "start", "end"), s)) for s in spans], "values": [dict(zip(names, v)) for v in values]}
 
 
+def followers(text: str | None, patterns: frozenset[str], anchors: list[str]) -> list[dict]:
+    """Whatever follows one of ``patterns`` and has no known format; ``anchors`` are the patterns' last words."""
+    text = text or ""
+    lower = text.lower()
+    if len(lower) != len(text):
+        lower = "".join(c.lower() if len(c.lower()) == 1 else c for c in text)
+    starts = set()
+    for anchor in anchors:
+        at = lower.find(anchor)
+        while at >= 0:
+            end = at + len(anchor)
+            if at == 0 or text[at - 1].isspace():
+                starts.add(at if anchor[-1] in LABEL_ENDS and text[end : end + 1].strip() else end)
+            at = lower.find(anchor, end)
+    found, known = {}, None
+    for at in starts:
+        word = WORD.search(text, at)
+        if not word or (word.start() == at and at and not text[at - 1].isspace()):
+            continue
+        label = None if GROUPS.match(text, word.start()) else LABEL.match(text, word.start(), word.end())
+        start = label.end() if label else word.start()
+        groups = GROUPS.match(text, start)
+        end = groups.end() if groups else start + len(text[start : word.end()].rstrip(TRAILING))
+        before = [p for p in patterns_before(text, start, label[0] if label else "") if p in patterns]
+        if before and end > start:
+            known = known_spans(text) if known is None else known
+            if not _covered(known, start, end):
+                found[start, end] = before
+    return [{"start": a, "end": b, "value": _short(text[a:b]), "patterns": p} for (a, b), p in sorted(found.items())]
+
+
+def following(text: Column, patterns: list[str]) -> Column:
+    """:func:`followers` of a text column."""
+    wanted, anchors = frozenset(patterns), sorted({p.split()[-1] for p in patterns if p.strip()})
+
+    @F.arrow_udf("array<struct<start:long,end:long,value:string,patterns:array<string>>>")
+    def of(texts: pa.Array) -> pa.Array:
+        value = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("value", pa.string()), ("patterns", pa.list_(pa.string()))])
+        return pa.array([followers(t, wanted, anchors) for t in texts.to_pylist()], pa.list_(value))
+
+    return of(text)
+
+
+def _short(value: str) -> str:
+    return hashlib.blake2b(value.encode(), digest_size=12).hexdigest()
+
+
 def scanned(text: Column) -> Column:
     """:func:`scan` of a text column; long values are kept as hashes."""
 
@@ -131,7 +184,7 @@ def scanned(text: Column) -> Column:
         found = [scan(t) for t in texts.to_pylist()]
         for row in found:
             for v in row["values"]:
-                v["value"] = hashlib.blake2b(v["value"].encode(), digest_size=12).hexdigest()
+                v["value"] = _short(v["value"])
         return pa.array(found, pa.struct([("spans", pa.list_(span)), ("values", pa.list_(value))]))
 
     return of(text)
@@ -159,20 +212,29 @@ def trusted_patterns(values: DataFrame, rounds: int = ROUNDS, trust: float = TRU
     return patterns.filter(F.col("score") >= trust).select("pattern", "kind")
 
 
-def discovered_spans(rows: DataFrame) -> DataFrame:
-    """Spans that only their pattern gives away: (row, more), from ``rows`` (row, scan)."""
-    values = rows.select("row", F.explode("scan.values").alias("v")).select("row", "v.*")
-    patterns = trusted_patterns(values)
-    unknown = values.filter("kind is null").select("row", "start", "end", F.explode("patterns").alias("pattern"))
-    found = unknown.join(patterns, "pattern").groupBy("row", "start", "end").agg(F.min("kind").alias("kind"))
-    return found.groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("more"))
-
+def discovered_spans(scans: DataFrame, texts: DataFrame) -> DataFrame:
+    """Spans that only their pattern gives away: (id, text_mark, more).
 
-def _with_spans(rows: DataFrame) -> DataFrame:
-    """``rows`` with all spans of each in ``all``, by kind and start."""
+    ``scans`` has id, text_mark and scan, ``texts`` the keyed rows they come from.
+    """
+    values = scans.select(F.explode("scan.values").alias("v")).select("v.*")
+    # Few patterns are trusted: each has several different values of one kind.
+    patterns = [r.pattern for r in trusted_patterns(values).select("pattern").distinct().collect()]
+    after = texts.select("id", "text_mark", following(F.col("doc.text"), patterns).alias("after")).filter(F.size("after") > 0)
+    after = materialize(after.dropDuplicates(["id", "text_mark"]).select("id", "text_mark", F.explode("after").alias("v")).select("id", "text_mark", "v.*"), "followers")
+    seeds = values.filter("kind is not null").select("kind", "value", "patterns")
+    trusted = trusted_patterns(seeds.unionByName(after.select(F.lit(None).cast("int").alias("kind"), "value", "patterns")))
+    found = after.select("id", "text_mark", "start", "end", F.explode("patterns").alias("pattern")).join(trusted, "pattern").groupBy(
+        "id", "text_mark", "start", "end").agg(F.min("kind").alias("kind"))
+    return found.groupBy("id", "text_mark").agg(F.collect_list(F.struct("kind", "start", "end")).alias("more"))
+
+
+def _with_spans(scans: DataFrame, texts: DataFrame) -> DataFrame:
+    """``scans`` with all spans of each in ``all``, by kind and start."""
     none = F.array().cast("array<struct<kind:int,start:long,end:long>>")
-    joined = rows.join(discovered_spans(rows).withColumnRenamed("row", "found"), F.col("row") == F.col("found"), "left")
-    return joined.withColumn("all", F.array_sort(F.concat("scan.spans", F.coalesce("more", none))))
+    more = discovered_spans(scans, texts)
+    return scans.join(more, same_row(scans, more), "left").select(
+        scans.id, scans.text_mark, "scan", F.array_sort(F.concat("scan.spans", F.coalesce("more", none))).alias("all"))
 
 
 def _listed(spans: Column) -> Column:
@@ -189,11 +251,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     all spans as kind:start:end in code points.  A null text is empty; null
     and repeated doc_ids stay as they are.  Other columns are ignored.
     """
-    rows = materialize(docs.select("doc_id", F.monotonically_increasing_id().alias("row"), scanned(F.col("text")).alias("scan")), "scanned")
+    rows = keyed_rows(docs)
+    scans = materialize(rows.select("id", "text_mark", scanned(F.col("doc.text")).alias("scan")), "scanned")
     base = F.filter("scan.spans", lambda s: s["kind"] < len(BASE_KINDS))
     count = lambda kind: F.size(F.filter("scan.spans", lambda s: s["kind"] == kind)).cast("long")
-    return _with_spans(rows).select(
-        "doc_id", *(count(k).alias(f"n_{name}") for k, name in enumerate(BASE_KINDS)),
+    return _with_spans(scans, rows).select(
+        F.col("id").alias("doc_id"), *(count(k).alias(f"n_{name}") for k, name in enumerate(BASE_KINDS)),
         F.sha2(_listed(base), 256).alias("base_sha256"), _listed(F.col("all")).alias("spans"))
 
 
@@ -216,7 +279,7 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
 
     rows = keyed_rows(docs)
     scans = rows.select("id", "text_mark", scanned(F.col("doc.text")).alias("scan")).dropDuplicates(["id", "text_mark"])
-    scans = materialize(scans.withColumn("row", F.monotonically_increasing_id()), "scanned")
-    spans = _with_spans(scans).filter(F.size("all") > 0).select("id", "text_mark", "all")
+    scans = materialize(scans, "scanned")
+    spans = _with_spans(scans, rows).filter(F.size("all") > 0).select("id", "text_mark", "all")
     doc = F.col("doc").withField("text", clean("doc.text", "all"))
     return rows.join(spans, same_row(rows, spans), "left").select(doc.alias("doc")).select("doc.*")

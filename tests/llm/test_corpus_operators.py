@@ -229,6 +229,16 @@ def test_near_vectors(spark):
     assert [tuple(r)[:3] for r in got] == expected
 
 
+def test_personal_data_of_any_form_after_trusted_words(spark):
+    # Numbers and names made up for the test.
+    texts = [f"reach phone: +1 (555) 010-2{i:03} or login=ab{i:02}{'0123456789abcdef' * 2} now" for i in range(30)]
+    odd = ["phone: (714) 555-9345 today", "phone: 123 45 6789", "phone: 4471, then", "login=rosamund, then"]
+    docs = spark.createDataFrame(list(enumerate(texts + odd)), "doc_id long, text string")
+    got = {r.doc_id: r.spans for r in personal_data.find_personal_data(docs).collect()}
+    assert [got[30 + i] for i in range(4)] == ["phone:7:21", "phone:7:18", "phone:7:11", "secret:6:14"]
+    assert all(got[i].count(":") == 4 for i in range(30))
+
+
 def test_texts_without_ids_stay_apart(spark):
     # Made up for the test: two texts with the same 32-bit hash, of which only the first has a repeated passage and an address.
     passage, other = " ".join(f"w{i}" for i in range(35)), " ".join(f"v{i}" for i in range(45))
