@@ -1,25 +1,28 @@
 """Mixing the sources of a corpus to target weights.
 
 Every source's documents are shuffled and laid end to end, and the line of
-their words is cut into blocks of equal length.  A schedule then names the
-source of every block of the mix: the points of the golden-ratio sequence fall
-into the sources' shares of the weights, which keeps every stretch of the mix
-close to the weights, not only the whole.  The n-th slot of a source takes its
-n-th block; a source that is asked for more than it has starts again.
+their words is cut into blocks of equal length.  A source gets as many slots of
+the mix as blocks come to its target, and a schedule names the source of every
+slot: the points of a golden-ratio lattice fall into the sources' shares of the
+slots, which keeps every stretch of the mix close to the targets, not only the
+whole, and meets each share exactly.  The n-th slot of a source takes its n-th
+block; a source that is asked for more than it has starts again.
 
 Everything runs as DataFrame operations.  No source is handled by one task:
 documents and slots are numbered in bounded buckets first and the buckets'
-totals are added afterwards.
+totals are added afterwards.  Sources stay a table of their own, so there can be
+as many as there are web domains.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.llm.rows import keyed_rows, same_row
+from marketlens.operators.scaling import global_rank
 from marketlens.session import materialize
 
 # Weights of the sources in the order of their names, repeating.
@@ -30,25 +33,33 @@ BLOCK_WORDS = 64
 WORD = r"[^\x20\x09-\x0D]+"
 # Documents or slots that are numbered together.
 BUCKET_ROWS = 1 << 12
+# Neighbouring places of the schedule that are looked up together.
+SHARE_SLOTS = 1 << 6
 GOLDEN = (math.sqrt(5) - 1) / 2
 
 
-def target_sizes(sizes: list[int], weights: tuple[int, ...] = WEIGHTS, max_passes: int = MAX_PASSES) -> list[float]:
-    """Share the sum of ``sizes`` by the repeating ``weights``, none above ``max_passes`` times its size.
+def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, max_passes: int = MAX_PASSES) -> DataFrame:
+    """Share the words of all sources (``source``, ``source_size``) by the repeating ``weights``.
 
-    What a source can't take goes to the others by weight, until none is above its limit.
+    Sources are numbered by code point, a null one last (``source_no``).  None
+    gets a ``target`` above ``max_passes`` times its size; what it can't take goes
+    to the others by weight, until none is above its limit.
     """
-    weight = [weights[i % len(weights)] for i in range(len(sizes))]
-    limits, targets = [max_passes * s for s in sizes], [0.0] * len(sizes)
-    free, left = set(range(len(sizes))), float(sum(sizes))
-    while free:
-        unit = left / sum(weight[i] for i in free)
-        full = {i for i in free if unit * weight[i] >= limits[i]}
-        for i in full or free:
-            targets[i] = float(limits[i]) if full else unit * weight[i]
-        left -= sum(targets[i] for i in full)
-        free = free - full if full else set()
-    return targets
+    numbered = global_rank(sizes, [F.col("source").asc_nulls_last()]).withColumnRenamed("_rank", "source_no")
+    weight = F.array(*map(F.lit, weights))[(F.col("source_no") % len(weights)).cast("int")]
+    sources = materialize(numbered.withColumn("weight", weight).withColumn("limit", F.col("source_size") * max_passes), "sources")
+    total = sources.agg(F.sum("source_size")).first()[0] or 0
+    unit, full = 0.0, None
+    while True:
+        # As the unit grows, sources only ever reach their limits.
+        reached = F.col("limit") <= F.col("weight") * unit
+        now = sources.agg(
+            F.count_if(reached).alias("full"), F.sum(F.when(reached, F.col("limit"))).alias("taken"),
+            F.sum(F.when(~reached, F.col("weight"))).alias("weight")).first()
+        if now.full == full or not now.weight:
+            break
+        unit, full = (total - (now.taken or 0)) / now.weight, now.full
+    return sources.select("source", "source_no", "source_size", F.least("limit", F.col("weight") * unit).cast("double").alias("target"))
 
 
 def _running(rows: DataFrame, group: list[str], bucket: str, order: list[str], value: Column) -> DataFrame:
@@ -61,41 +72,49 @@ def _running(rows: DataFrame, group: list[str], bucket: str, order: list[str], v
         "before", F.col("earlier") + F.col("inside")).drop("earlier", "inside")
 
 
-def slot_schedule(spark: SparkSession, targets: list[float], block_words: int = BLOCK_WORDS) -> DataFrame:
-    """The mix's blocks in order: (slot, source_no, nth), ``nth`` counting the source's slots from 0."""
-    total, bounds = sum(targets), []
-    for t in targets[:-1]:
-        bounds.append((bounds[-1] if bounds else 0.0) + t / total if total else 0.0)
-    point = (F.col("id") + 0.5) * F.lit(GOLDEN) % 1
-    shares = F.array(*map(F.lit, bounds)) if bounds else F.array().cast("array<double>")
-    slots = spark.range(round(total / block_words)).select(
-        F.col("id").alias("slot"), F.floor(F.col("id") / BUCKET_ROWS).alias("bucket"),
-        F.size(F.filter(shares, lambda b: b <= point)).cast("long").alias("source_no"))
-    return _running(slots, ["source_no"], "bucket", ["slot"], F.lit(1)).select(
+def _lattice_step(slots: int) -> int:
+    """The step nearest to the golden section of ``slots`` that reaches every place once."""
+    step = max(1, round(slots * GOLDEN))
+    while math.gcd(step, slots) > 1:
+        step += 1
+    return step
+
+
+def slot_schedule(sources: DataFrame) -> DataFrame:
+    """The mix's slots in order: (slot, source_no, nth), ``nth`` counting the source's slots from 0.
+
+    ``sources`` has a source_no and its number of ``slots``; each source is named exactly so often.
+    """
+    spark = sources.sparkSession
+    shares = _running(sources.filter("slots > 0").select("source_no", "slots", F.floor(F.col("source_no") / BUCKET_ROWS).alias("bucket")),
+                      [], "bucket", ["source_no"], F.col("slots"))
+    first, end = F.col("before"), F.col("before") + F.col("slots")
+    shares = shares.select("source_no", first.alias("first"), end.alias("end"), F.explode(
+        F.sequence(F.floor(first / SHARE_SLOTS), F.floor((end - 1) / SHARE_SLOTS))).alias("stretch"))
+    total = int(sources.agg(F.sum("slots")).first()[0] or 0)
+    # The product may need more digits than a long has.
+    place = (F.col("id").cast("decimal(19,0)") * F.lit(_lattice_step(total)).cast("decimal(19,0)") % F.lit(max(1, total))).cast("long")
+    slots = spark.range(total).select(F.col("id").alias("slot"), place.alias("place")).withColumn("stretch", F.floor(F.col("place") / SHARE_SLOTS))
+    named = slots.join(shares, "stretch").filter((F.col("place") >= F.col("first")) & (F.col("place") < F.col("end")))
+    named = named.select("slot", "source_no", F.floor(F.col("slot") / BUCKET_ROWS).alias("bucket"))
+    return _running(named, ["source_no"], "bucket", ["slot"], F.lit(1)).select(
         "slot", "source_no", F.col("before").cast("long").alias("nth"))
 
 
 def _laid_out(rows: DataFrame, weights: tuple[int, ...], max_passes: int, block_words: int) -> tuple[DataFrame, DataFrame]:
     """Rows (row, source, size, mark) with their source's figures and place, and how often each block is used."""
-    spark = rows.sparkSession
-    # One row per source; names sort by code point, a missing name last.
-    found = sorted(rows.groupBy("source").agg(F.sum("size").alias("size")).collect(), key=lambda r: (r.source is None, r.source or ""))
-    sizes = [r["size"] for r in found]
-    targets = target_sizes(sizes, weights, max_passes)
-    no = F.col("id").cast("int")
-    literal = lambda values, kind: F.array(*[F.lit(v).cast(kind) for v in values])[no] if values else F.lit(None).cast(kind)
-    sources = spark.range(len(found)).select(
-        F.col("id").alias("source_no"), literal([r.source for r in found], "string").alias("name"),
-        literal(sizes, "long").alias("source_size"), literal(targets, "double").alias("target"))
+    sources = source_targets(rows.groupBy("source").agg(F.sum("size").alias("source_size")), weights, max_passes)
+    blocks = F.ceil(F.col("source_size") / block_words)
+    # Blocks hold fewer words at a source's end; every source with words gets a slot.
+    slots = F.greatest(F.round(F.col("target") * blocks / F.col("source_size")), F.lit(1)).cast("long")
+    sources = materialize(sources.select(
+        "*", blocks.alias("blocks"), F.when(F.col("source_size") > 0, slots).otherwise(0).alias("slots")), "targets")
     buckets = max(1, math.ceil(rows.count() / BUCKET_ROWS))
-    known = rows.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name")
+    named = sources.select(F.col("source").alias("name"), "source_no", "source_size", "target")
+    known = rows.join(named, F.col("source").eqNullSafe(F.col("name"))).drop("name")
     placed = _running(known.withColumn("bucket", F.pmod("mark", F.lit(buckets))), ["source_no"], "bucket", ["mark", "row"], F.col("size"))
-    blocks = F.ceil(F.col("source_size") / block_words)
-    # The schedule may name a source once too often, or a very small one not at all.
-    slots = slot_schedule(spark, targets, block_words).join(F.broadcast(sources), "source_no").filter(
-        F.col("nth") < max_passes * blocks).select("source_no", (F.col("nth") % blocks).alias("block"), F.lit(1).alias("n"))
-    least = sources.filter("target > 0").select("source_no", F.lit(0).cast("long").alias("block"), F.lit(0).alias("n"))
-    used = slots.unionByName(least).groupBy("source_no", "block").agg(F.greatest(F.sum("n"), F.lit(1)).alias("times"))
+    used = slot_schedule(sources).join(sources.select("source_no", "blocks"), "source_no").groupBy(
+        "source_no", (F.col("nth") % F.col("blocks")).alias("block")).agg(F.count("*").alias("times"))
     return placed, used
 
 

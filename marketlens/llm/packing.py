@@ -13,6 +13,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from marketlens.session import materialize
 
 WINDOW_TOKENS = 2048
 END_ID = 1
+# Pieces a worker sends at once.
+SENT_PIECES = 512
 
 PIECES = ("doc_id long, start long, length int, doc_tokens long, ids binary, ids_crc32 long, part int, nth long")
 PLAN = "length int, low long, high long, per_window long, first_window long, used long"
@@ -99,18 +102,22 @@ def best_fit_decreasing(counts: dict[int, int], window: int) -> list[tuple[int,
 def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, window: int, end_id: int) -> Iterator[pa.RecordBatch]:
     model, end, part = encoder(tokenizer), np.array([end_id], dtype="<u4").tobytes(), TaskContext.get().partitionId()
     seen = np.zeros(window + 1, dtype=np.int64)
-    for batch in batches:
-        rows = []
-        for name, text in zip(*(c.to_pylist() for c in batch.columns)):
-            ids = model.encode(text or "") + end
-            for at in range(0, len(ids), 4 * window):
-                piece = ids[at : at + 4 * window]
-                length = len(piece) // 4
-                rows.append((name, at // 4, length, len(ids) // 4, piece, zlib.crc32(piece), part, int(seen[length])))
-                seen[length] += 1
-        types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.int32(), pa.int64()]
-        columns = zip(*rows) if rows else [[]] * len(types)
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], [f.split()[0] for f in PIECES.split(", ")])
+    types = [pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.binary(), pa.int64(), pa.int32(), pa.int64()]
+    names = [f.split()[0] for f in PIECES.split(", ")]
+
+    def pieces() -> Iterator[tuple]:
+        for batch in batches:
+            for name, text in zip(*batch.columns):
+                ids = model.encode(text.as_py() or "") + end
+                for at in range(0, len(ids), 4 * window):
+                    piece = ids[at : at + 4 * window]
+                    length = len(piece) // 4
+                    yield name.as_py(), at // 4, length, len(ids) // 4, piece, zlib.crc32(piece), part, int(seen[length])
+                    seen[length] += 1
+
+    # Few pieces at a time, so a worker holds neither a whole batch nor a whole document twice.
+    for rows in batched(pieces(), SENT_PIECES):
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW_TOKENS, end_id: int = END_ID) -> DataFrame:

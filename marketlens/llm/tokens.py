@@ -21,10 +21,12 @@ PIECE_GAP = re.compile(r"(?<=\S) (?=\S)")
 # Marks that end a word without ever joining it.
 MARKS = ".,;:!?"
 DOUBLE_SPACE = re.compile(r"\s\s")
-# Pieces kept per worker (about 200 bytes each) and the longest piece kept; the
-# first met are the most frequent, all others are encoded again when they return.
-KEPT_PIECES = 700_000
+# Pieces kept per worker (about 200 bytes each) and the longest piece kept; a piece
+# is kept once it returns, and all others are encoded again.
+KEPT_PIECES = 200_000
 KEPT_LENGTH = 48
+# Marks for the hashes of pieces met before, one byte each.
+MET_SLOTS = 1 << 22
 
 
 def _byte_characters() -> dict[int, int]:
@@ -50,9 +52,10 @@ class PieceEncoder:
 
     def __init__(self, path: str) -> None:
         self.model = Tokenizer.from_file(path)
-        self.model.encode_special_tokens = True
         self.merges = self.model.model
+        self.added = [t.content for t in self.model.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
+        self.met = bytearray(MET_SLOTS)
         self.marks = dict(zip(MARKS, self._encode(list(MARKS))))
 
     def _encode(self, pieces: list[str]) -> list[bytes]:
@@ -73,10 +76,23 @@ class PieceEncoder:
             return (self.known.get(word) or self._encode_word(word)) + mark
         return None
 
+    def _keep(self, found: dict[str, bytes]) -> None:
+        """Keep the pieces met before; mark the others as met."""
+        met, last = self.met, MET_SLOTS - 1
+        for piece, ids in found.items():
+            slot = hash(piece) & last
+            if not met[slot]:
+                met[slot] = 1
+            elif len(piece) <= KEPT_LENGTH:
+                self.known[piece] = ids
+
     def encode(self, text: str) -> bytes:
         """Ids of ``text`` as bytes; the same as encoding the text in one call."""
         if not text:
             return b""
+        # The library finds added tokens before it cuts a text anywhere.
+        if any(token in text for token in self.added):
+            return self._encode([text])[0]
         first, *rest = PIECE_GAP.split(text) if DOUBLE_SPACE.search(text) else text.split(" ")
         ids = list(map(self.known.get, rest))
         new = {p for p, i in zip(rest, ids) if i is None} if None in ids else set()
@@ -87,7 +103,7 @@ class PieceEncoder:
             found.update(zip(others, more))
             ids = [found[p] if i is None else i for p, i in zip(rest, ids)]
             if len(self.known) < KEPT_PIECES:
-                self.known.update((p, i) for p, i in found.items() if len(p) <= KEPT_LENGTH)
+                self._keep(found)
         return b"".join([start, *ids])
 
 

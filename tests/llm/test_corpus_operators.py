@@ -26,7 +26,7 @@ def _texts() -> list[str | None]:
     long = " ".join(word() for _ in range(3000))
     plain = [" ".join(word() for _ in range(rnd.randint(1, 200))) for _ in range(12)]
     return [None, "", " \n ", "one", *plain, plain[3], f"{plain[4]} {passage} end", f"start {passage}\n{plain[5]}",
-            "again and " * 60, "x" * 700, long, long + " more", "Write to a.b@mail.example.org or +1 (555) 010-2030."]
+            "again and " * 60, "ends <|endoftext|> here", "x" * 700, long, long + " more", "Write to a.b@mail.example.org or +1 (555) 010-2030."]
 
 
 @pytest.fixture(scope="module")
@@ -124,7 +124,6 @@ def test_best_fit_decreasing_equals_one_piece_at_a_time():
 
 def test_packed_and_stored_tokens_round_trip(docs, rows):
     model = Tokenizer.from_file(tokenizer_path())
-    model.encode_special_tokens = True
     ids = lambda text, end: np.array([*model.encode(text or "", add_special_tokens=False).ids, end], dtype="<u4").tobytes()
     pieces = packing.pack_documents(docs, tokenizer_path(), window=64).collect()
     assert sum(len(p.ids) for p in pieces) == sum(len(ids(r[1], 1)) for r in rows)
@@ -134,8 +133,8 @@ def test_packed_and_stored_tokens_round_trip(docs, rows):
     for parts in windows.values():
         ends = [0, *(a + n for a, n in sorted(parts))]
         assert [a for a, _ in sorted(parts)] == ends[:-1] and ends[-1] <= 64
-    long = [p for p in pieces if p.doc_id == 21]
-    assert b"".join(p.ids for p in sorted(long, key=lambda p: p.start)) == ids(rows[21][1], 1)
+    long = [p for p in pieces if p.doc_id == 22]
+    assert b"".join(p.ids for p in sorted(long, key=lambda p: p.start)) == ids(rows[22][1], 1)
 
     stored = sorted(token_store.token_store_round_trip(docs, tokenizer_path()).collect(), key=lambda r: r.start)
     start = 0
@@ -153,6 +152,7 @@ def test_single_tokens_are_read_in_place():
 
 def test_cut_texts_have_the_ids_of_whole_ones():
     found = encoder(tokenizer_path())
+    assert found.encode("x <|endoftext|> y") == np.array([87, 220, 50256, 331], dtype="<u4").tobytes()
     for text in [" a  b", "a ", "\t\ta b's 's ", "a b c　 d", "x <|endoftext|> y", "a\n b \n c", "a\x1c b"]:
         assert found.encode(text) == np.array(found.model.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
@@ -165,8 +165,36 @@ def test_marks_after_words_keep_their_ids(text):
     assert found.encode(text) == expected == found.encode(text)
 
 
+def _shared_out(sizes: list[int]) -> list[float]:
+    """What each source gets of all words by weight, none above three times its size."""
+    weights, targets, full = [(5, 2, 1)[i % 3] for i in range(len(sizes))], [], set()
+    while True:
+        unit = (sum(sizes) - sum(3 * sizes[i] for i in full)) / (sum(w for i, w in enumerate(weights) if i not in full) or 1)
+        targets = [3.0 * s if i in full else unit * w for i, (s, w) in enumerate(zip(sizes, weights))]
+        above = {i for i, t in enumerate(targets) if t > 3 * sizes[i]}
+        if not above:
+            return targets
+        full |= above
+
+
+@pytest.mark.parametrize("sizes", [[1, 100, 100], [0, 0], [7], [0, 9, 400, 5, 5, 80, 2000, 31], [10 * i % 97 for i in range(60)]])
+def test_targets_share_all_words_by_weight(spark, sizes):
+    found = spark.createDataFrame([(f"s{i:03}", n) for i, n in enumerate(sizes)], "source string, source_size long")
+    got = [r.target for r in mixing.source_targets(found).orderBy("source_no").collect()]
+    assert got == pytest.approx(_shared_out(sizes))
+    assert sizes != [1, 100, 100] or got == [3.0, 132.0, 66.0]
+
+
+def test_small_sources_take_their_targets(spark):
+    # Sources of 70 and 20 words beside a large one: both can be taken three times and no more.
+    sizes = {"a": 70, "b": 20, "c": 50_000}
+    docs = spark.createDataFrame([(i, "word " * 10, s) for s, n in sizes.items() for i in range(n // 10)], "doc_id long, text string, source string")
+    got = mixing.mix_sources(docs).groupBy("target").agg(F.sum("taken").alias("taken")).collect()
+    assert {round(r.target): r.taken for r in got if r.target < 1000} == {210: 210, 60: 60}
+    assert all(abs(r.target - r.taken) <= 64 for r in got)
+
+
 def test_mix_comes_near_its_targets(docs, rows):
-    assert mixing.target_sizes([1, 100, 100]) == [3.0, 132.0, 66.0]
     got = mixing.mix_sources(docs, block_words=8).collect()
     assert Counter((r.doc_id, r["size"]) for r in got) == Counter((r[0], len((r[1] or "").encode().split())) for r in rows)
     assert all(r.taken <= 3 * r["size"] for r in got)
