@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from marketlens.llm import mixing, near_vectors, packing, personal_data, quality, repeated_bytes, repeated_words, simhash, token_store
+from marketlens.llm import clusters, mixing, near_vectors, nearest, packing, personal_data, quality, repeated_bytes, repeated_words, simhash, token_store
 from marketlens.llm.tokens import tokenizer_path
 from marketlens.sources.feeds import table_path
 
@@ -56,3 +57,14 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_vector_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links and group of every embedding."""
     return near_vectors.near_vector_components(table(spark, data_dir, "embeddings"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster of every embedding of 64 components, with a checksum of its centroid."""
+    found = clusters.cluster_vectors(table(spark, data_dir, "embeddings"), width=64)
+    return found.withColumn("centroid_sha256", F.sha2(F.concat_ws(",", F.col("centroid").cast("array<string>")), 256)).drop("centroid")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return nearest.nearest_neighbours(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
