@@ -9,7 +9,9 @@ the shared ``spark.checkpoint.dir`` and return what they wrote, read back.
 
 Reports take the cleaned feeds as their input.  Where ``data_dir`` holds the
 raw feeds, the cleaning runs as part of the same plan; it orders copies of a
-row by all columns, so it reads and shuffles them all.
+row by all columns, so it reads and shuffles them all.  Reports over a date range
+also take ``lake_dir``, a folder with cleaned datasets as the cleaning jobs write
+them, and then read the day folders of the range only.
 """
 
 from __future__ import annotations
@@ -47,6 +49,20 @@ def cleaned(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
     return cleaning.typed_columns(cleaning.clean_feed(raw_feed(spark, data_dir, feed), rules), rules)
 
 
+def cleaned_sales(spark: SparkSession, data_dir: str, lake_dir: str | None, start_date: str | None, end_date: str | None) -> DataFrame:
+    """Cleaned transactions for a report over a date range: from the lake's folders of these days, or from the raw feed."""
+    if lake_dir is None:
+        return cleaned(spark, data_dir, "transactions")
+    start, end = reports.default_range()
+    stored = lake.read_clean(spark, f"{lake_dir.rstrip('/')}/transactions", "transactions")
+    return lake.date_range_filter(stored, start_date or str(start), end_date or str(end))
+
+
+def cleaned_shipments(spark: SparkSession, data_dir: str, lake_dir: str | None) -> DataFrame:
+    """Cleaned shipments from the lake, or from the raw feed without one."""
+    return cleaned(spark, data_dir, "shipments") if lake_dir is None else lake.read_clean(spark, f"{lake_dir.rstrip('/')}/shipments", "shipments")
+
+
 def user_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clickstream as stored."""
     return read_typed(spark, table_path(data_dir, "user_events"), schemas.USER_EVENTS)
@@ -163,9 +179,11 @@ def daily_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- reports
 
-def daily_gmv(spark: SparkSession, data_dir: str, start_date: str = "2026-01-01", end_date: str = "2026-06-30") -> DataFrame:
+def daily_gmv(
+    spark: SparkSession, data_dir: str, start_date: str = "2026-01-01", end_date: str = "2026-06-30", lake_dir: str | None = None
+) -> DataFrame:
     """Daily sales per order date and category over an inclusive date range, all statuses."""
-    return reports.daily_gmv(cleaned(spark, data_dir, "transactions"), start_date, end_date)
+    return reports.daily_gmv(cleaned_sales(spark, data_dir, lake_dir, start_date, end_date), start_date, end_date)
 
 
 def top_sellers(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
@@ -185,16 +203,19 @@ def province_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_dimension(
     spark: SparkSession, data_dir: str, start_date: str | None = None, end_date: str | None = None,
-    group_by: str = "category",
+    group_by: str = "category", lake_dir: str | None = None,
 ) -> DataFrame:
     """Daily summary rolled up by category or buyer province over a date range, top fifty."""
-    summary = reports.daily_summary(cleaned(spark, data_dir, "transactions"), cleaned(spark, data_dir, "shipments"))
+    sales = cleaned_sales(spark, data_dir, lake_dir, start_date, end_date)
+    summary = reports.daily_summary(sales, cleaned_shipments(spark, data_dir, lake_dir))
     return reports.sales_by_dimension(summary, start_date, end_date, group_by)
 
 
-def sales_by_seller(spark: SparkSession, data_dir: str, start_date: str | None = None, end_date: str | None = None) -> DataFrame:
+def sales_by_seller(
+    spark: SparkSession, data_dir: str, start_date: str | None = None, end_date: str | None = None, lake_dir: str | None = None
+) -> DataFrame:
     """Completed sales per seller over a date range, the fifty with the highest GMV."""
-    return reports.sales_by_seller(cleaned(spark, data_dir, "transactions"), start_date, end_date)
+    return reports.sales_by_seller(cleaned_sales(spark, data_dir, lake_dir, start_date, end_date), start_date, end_date)
 
 
 def sales_with_sellers(spark: SparkSession, data_dir: str) -> DataFrame:

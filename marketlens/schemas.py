@@ -106,6 +106,22 @@ def with_audit(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + AUDIT_FIELDS)
 
 
+DAILY_SUMMARY = StructType([
+    StructField("order_date", DateType()),
+    StructField("category", StringType()),
+    StructField("buyer_province", StringType()),
+    StructField("payment_method", StringType()),
+    StructField("order_count", LongType()),
+    StructField("unique_buyers", LongType()),
+    StructField("gmv", DecimalType(22, 2)),
+    StructField("completed_gmv", DecimalType(22, 2)),
+    StructField("aov", DoubleType()),
+    StructField("completion_rate_pct", DoubleType()),
+    StructField("avg_delivery_days", DoubleType()),
+    StructField("total_shipping_cost", DecimalType(20, 2)),
+    StructField("last_updated", TimestampType()),
+])
+
 CLEAN_TRANSACTIONS = with_audit(TRANSACTIONS)
 CLEAN_SHIPMENTS = with_audit(SHIPMENTS)
 CLEAN_SELLERS = with_audit(SELLERS)

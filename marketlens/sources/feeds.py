@@ -14,8 +14,17 @@ from pyspark.sql.types import StructType
 from marketlens import schemas
 
 
-def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Header CSV, UTF-8, one record per line: a file, or a folder of files with one header.
+# Stands for a missing value while CSV is read; no text holds it.
+NO_VALUE = "\x00"
+
+
+def csv_scan(spark: SparkSession, path: str, schema: StructType, multiline: bool = False) -> DataFrame:
+    """Header CSV, UTF-8: a file, or a folder of files with one header.
+
+    Quoted values may hold commas, backslashes and quotes, each quote written
+    twice.  Nothing between two commas is null, a quoted nothing an empty text.
+    Each line is a record, so that large files are read by many tasks; with
+    ``multiline``, quoted values may hold line breaks and each file is one task's.
 
     Columns are bound by name, all as text: their order and further columns
     don't matter, and a missing one is null.  A file whose header differs from
@@ -26,6 +35,9 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         .option("encoding", "UTF-8")
         .option("mode", "PERMISSIVE")
         .option("enforceSchema", "false")
+        .option("escape", '"')
+        .option("nullValue", NO_VALUE)
+        .option("multiLine", multiline)
         .csv(path)
     )
     return found.select([
