@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.operators import cleaning, funnels, reports, runs, scoring, validation
+from marketlens.operators import cleaning, cohorts, forecast, funnels, parcels, reports, runs, scoring, tastes, validation, visits
 from marketlens.plans import lake
 from marketlens.plans.warehouse import Warehouse
 from marketlens.session import run_dir
 from marketlens.sources import catalog
 from marketlens.sources.feeds import read_feed, read_typed, table_path
 from marketlens.sources.sinks import write_compact
-from marketlens.streaming import decode, metrics, store
+from marketlens.streaming import carts, decode, metrics, reconciliation, store
 
 log = logging.getLogger("marketlens.jobs")
 
@@ -243,6 +243,24 @@ def courier_delivery_performance(spark: SparkSession, data_dir: str) -> DataFram
     return reports.courier_delivery_performance(cleaned(spark, data_dir, "shipments"))
 
 
+def category_gmv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily completed GMV per category for the next four weeks, and what the method said before the last four."""
+    found = forecast.category_gmv_forecast(cleaned(spark, data_dir, "transactions"))
+    row = forecast.forecast_error(found).first()
+    log.info("category_gmv_forecast: backtest error %s of %s", row["error"], row["actual"])
+    return found
+
+
+def shipment_status_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest known status of each shipment by arrival in the feed, and its number of updates."""
+    return parcels.shipment_status_latest(read_typed(spark, table_path(data_dir, "shipment_updates"), schemas.SHIPMENT_UPDATES))
+
+
+def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly cohorts of buyers: how many order again in each later month, and what they spend."""
+    return cohorts.buyer_cohort_retention(cleaned(spark, data_dir, "transactions"))
+
+
 # ---------------------------------------------------------------- funnels
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,6 +278,11 @@ def user_funnel(spark: SparkSession, data_dir: str, date: str | None = None, pla
     return funnels.user_funnel(funnels.funnel_stage_counts(user_events(spark, data_dir), date, platform))
 
 
+def clickstream_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Visits of each user, parted by thirty minutes of inactivity, and how far each got."""
+    return visits.clickstream_visits(user_events(spark, data_dir))
+
+
 # ---------------------------------------------------------------- scoring
 
 def seller_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -334,6 +357,15 @@ def recommend_users(spark: SparkSession, data_dir: str, segment: str | None = No
     return scoring.recommend_users(scoring.user_segments(cleaned(spark, data_dir, "transactions")), segment, limit)
 
 
+def buyer_seller_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten new sellers for every buyer; logs how many held-out sellers they and the most-bought sellers hit."""
+    purchases = tastes.split_purchases(cleaned(spark, data_dir, "transactions"), cleaned(spark, data_dir, "sellers"))
+    found = tastes.buyer_seller_recommendations(purchases.learned)
+    log.info("buyer_seller_recommendations: hit share %.4f, most-bought sellers %.4f",
+             tastes.hit_share(found, purchases.held_out), tastes.hit_share(tastes.most_bought_sellers(purchases.learned), purchases.held_out))
+    return found
+
+
 def seller_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sellers and mean composite score per segment label, best first."""
     return scoring.seller_segment_summary(_seller_scores_plan(spark, data_dir))
@@ -457,3 +489,15 @@ def hourly_metrics_board(spark: SparkSession, data_dir: str) -> DataFrame:
 def dead_letter_table(spark: SparkSession, store_dir: str) -> DataFrame:
     """Dead letters written by the metric stream."""
     return store.read_dead_letters(spark, store_dir).drop("batch_id").filter(F.col("sequence_number").isNotNull())
+
+
+def abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Carts of the event stream that the same user doesn't follow with a purchase within an hour."""
+    root = run_dir(spark, "carts")
+    carts.start_cart_stream(store.event_stream(spark, table_path(data_dir, "stream_records")), f"{root}/store", f"{root}/checkpoint").awaitTermination()
+    return carts.abandoned_carts(spark, f"{root}/store")
+
+
+def live_batch_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly GMV and orders of the live store against the cleaned transactions."""
+    return reconciliation.live_batch_reconciliation(hourly_metrics_board(spark, data_dir), cleaned(spark, data_dir, "transactions"))

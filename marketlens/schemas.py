@@ -144,6 +144,13 @@ STREAM_RECORDS = StructType([
     StructField("data", StringType()),
 ])
 
+SHIPMENT_UPDATES = StructType([
+    StructField("feed_seq", LongType()),
+    StructField("received_at", TimestampType()),
+    StructField("shipment_id", StringType()),
+    StructField("status", StringType()),
+])
+
 METRIC_ITEMS = StructType([
     StructField("pk", StringType()),
     StructField("sk", StringType()),

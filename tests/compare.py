@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = [
     "raw_transactions", "raw_shipments", "raw_sellers", "user_events", "stream_records",
-    "file_arrivals", "run_log", "metric_items",
+    "file_arrivals", "run_log", "metric_items", "shipment_updates",
 ]
 
 
