@@ -410,3 +410,23 @@ def seller_scorecard(scores: DataFrame, seller_view: DataFrame) -> DataFrame:
         F.coalesce(F.col("total_revenue"), F.lit(0)).cast("decimal(22,2)").alias("total_revenue"),
         F.coalesce(F.col("unique_customers"), F.lit(0)).cast("long").alias("unique_customers"),
     )
+
+
+def seller_fulfilment(tx: DataFrame, sh: DataFrame) -> DataFrame:
+    """Per seller: completed orders without a parcel, delivered and returned ones, days to delivery, and sales not delivered.
+
+    An order is delivered once all its parcels are, and returned if any parcel
+    came back.  Orders without a seller have a row of their own.  Parcels are
+    folded to one row per order first; over tables stored in buckets by
+    transaction_id, neither that nor the join shuffles.
+    """
+    parcels = sh.groupBy("transaction_id").agg(
+        F.min(F.col("status") == "DELIVERED").alias("delivered"), F.max(F.col("status") == "RETURNED").alias("returned"), F.max("actual_arrival").alias("arrived"))
+    orders = tx.filter(_is_completed()).select("transaction_id", "seller_id", "order_date", "total_amount").join(parcels, "transaction_id", "left")
+    delivered = F.coalesce(F.col("delivered"), F.lit(False))
+    days = F.when(delivered, F.datediff("arrived", "order_date"))
+    return orders.groupBy("seller_id").agg(
+        F.count(F.lit(1)).cast("long").alias("orders"), F.count_if(F.col("delivered").isNull()).cast("long").alias("unshipped_orders"),
+        F.count_if(delivered).cast("long").alias("delivered_orders"), F.count_if("returned").cast("long").alias("returned_orders"),
+        F.coalesce(F.sum(F.when(~delivered, F.col("total_amount"))), F.lit(0)).cast("decimal(22,2)").alias("undelivered_gmv"),
+        mean_of(F.sum(days), F.count(days)).alias("avg_delivery_days"))

@@ -151,12 +151,14 @@ def kmeans_from_partition(
     spark = points.sparkSession
     dims = len(features)
     fixed = materialize(points, "kmeans-points")
+    # What every round reads; a lost executor reads its part from the files again.
+    seen = fixed.select(*features, initial).persist()
     cols = [f"_c{j}_{d}" for j in range(k) for d in range(dims)] + [f"_p{j}_{d}" for j in range(k) for d in range(dims)]
     cent_schema = ", ".join(f"{c} double" for c in cols)
     assign, prev = _nearest_col(features, "_c", k), _nearest_col(features, "_p", k)
 
     def sums(assignment: Column, previous: Column, cents: DataFrame | None):
-        frame = fixed if cents is None else fixed.crossJoin(F.broadcast(cents))
+        frame = seen if cents is None else seen.crossJoin(F.broadcast(cents))
         # Assign once per point in a projection; the aggregates then read plain columns.
         frame = frame.select(*features, assignment.alias("_a"), previous.alias("_b"))
         aggs = [F.count_if(F.col("_b") != F.col("_a")).alias("_moved")]
@@ -200,5 +202,6 @@ def kmeans_from_partition(
         moved, new_cents, sizes = sums(assign, start if rnd == 0 else prev, row)
         log.info("k-means round %d: %d points moved", rnd + 1, moved)
         if moved == 0 and not empty:
+            seen.unpersist()
             return fixed.crossJoin(F.broadcast(row)).withColumn(out, assign).drop(*cols)
         prev_cents, cents = cents, new_cents

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from marketlens import schemas
 from marketlens.operators import cleaning, cohorts, forecast, funnels, parcels, reports, runs, scoring, tastes, validation, visits
 from marketlens.plans import lake
-from marketlens.plans.warehouse import Warehouse
+from marketlens.plans.warehouse import DEFAULT_BUCKETS, Warehouse
 from marketlens.session import run_dir
 from marketlens.sources import catalog
 from marketlens.sources.feeds import read_feed, read_typed, table_path
@@ -135,11 +135,11 @@ def _lake_paths(spark: SparkSession, data_dir: str, root: str, feeds: list[str]
     return paths
 
 
-def warehouse_staging_load(spark: SparkSession, data_dir: str, mode: str = "overwrite") -> DataFrame:
+def warehouse_staging_load(spark: SparkSession, data_dir: str, mode: str = "overwrite", buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Clean the three feeds, load them into staging and report a status per table."""
     root = run_dir(spark, "warehouse")
     paths = _lake_paths(spark, data_dir, root)
-    wh = Warehouse(spark, f"{root}/warehouse")
+    wh = Warehouse(spark, f"{root}/warehouse", buckets)
     frames = {feed: lake.read_clean(spark, p, feed) for feed, p in paths.items()}
     return wh.staging_load(frames, mode)
 
@@ -261,6 +261,13 @@ def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.buyer_cohort_retention(cleaned(spark, data_dir, "transactions"))
 
 
+def seller_fulfilment(spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Shipped, delivered and returned orders per seller, over transactions and shipments stored by transaction."""
+    wh = Warehouse(spark, f"{run_dir(spark, 'fulfilment')}/warehouse", buckets)
+    stored = [wh.store_clustered(f"{feed}_by_order", cleaned(spark, data_dir, feed), "transaction_id") for feed in ("transactions", "shipments")]
+    return reports.seller_fulfilment(*stored)
+
+
 # ---------------------------------------------------------------- funnels
 
 def session_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

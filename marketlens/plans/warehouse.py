@@ -142,9 +142,22 @@ class Warehouse:
         if typed.filter(any_null).limit(1).count() > 0:
             raise ValueError(f"null in a required column {required}")
         loaded = Observation(f"staging_{table}")
+        # Dealt out like the table's buckets: one task and one file for each.
+        typed = typed.repartition(self.buckets, STAGING[table][1])
         typed.observe(loaded, F.count(F.lit(1)).alias("n")).write.insertInto(f"staging.{table}", overwrite=(mode == "overwrite"))
         return int(loaded.get["n"])
 
+    def store_clustered(self, table: str, rows: DataFrame, key: str) -> DataFrame:
+        """Stores ``rows`` as ``lake.<table>`` in buckets by ``key``, one sorted file each, and reads it.
+
+        Tables stored by one key with as many buckets are joined and grouped by it without a shuffle.
+        """
+        self.ensure_namespaces()
+        self.spark.sql(f"DROP TABLE IF EXISTS lake.{table}")
+        rows.repartition(self.buckets, key).write.bucketBy(self.buckets, key).sortBy(key).option(
+            "path", self.location("lake", table)).saveAsTable(f"lake.{table}")
+        return self.spark.table(f"lake.{table}")
+
     def register_lake(self, paths: dict[str, str]) -> None:
         """Registers cleaned lake datasets as ``lake.<feed>`` tables, with their partitions."""
         self.ensure_namespaces()
