@@ -23,7 +23,7 @@ MARKS = ".,;:!?"
 DOUBLE_SPACE = re.compile(r"\s\s")
 # Pieces kept per worker (about 200 bytes each) and the longest piece kept; a piece
 # is kept once it returns, and all others are encoded again.
-KEPT_PIECES = 200_000
+KEPT_PIECES = 400_000
 KEPT_LENGTH = 48
 # Marks for the hashes of pieces met before, one byte each.
 MET_SLOTS = 1 << 22
