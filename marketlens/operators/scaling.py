@@ -33,14 +33,17 @@ def minmax_scale(df: DataFrame, cols: dict[str, str]) -> DataFrame:
     return joined.drop(*[f"_min_{x}" for x in cols], *[f"_max_{x}" for x in cols])
 
 
-def zscore_scale(df: DataFrame, cols: dict[str, str]) -> DataFrame:
+def zscore_scale(df: DataFrame, cols: dict[str, str], by: str | None = None) -> DataFrame:
     """Adds ``out = (x - mean) / s`` for each ``x -> out``; ``s`` is the sample
-    standard deviation, replaced by 1 when null or 0."""
-    stats = df.agg(
+    standard deviation, replaced by 1 when null or 0.
+
+    With ``by``, a column of few values such as a month, each value is scaled on its own.
+    """
+    stats = df.groupBy(*([by] if by else [])).agg(
         *[F.avg(F.col(x).cast("double")).alias(f"_mu_{x}") for x in cols],
         *[F.stddev_samp(F.col(x).cast("double")).alias(f"_sd_{x}") for x in cols],
     )
-    joined = df.crossJoin(F.broadcast(stats))
+    joined = df.join(F.broadcast(stats), by) if by else df.crossJoin(F.broadcast(stats))
     for x, out in cols.items():
         sd = F.col(f"_sd_{x}")
         s = F.when(sd.isNull() | (sd == 0), F.lit(1.0)).otherwise(sd)

@@ -186,18 +186,19 @@ def rfm_features(tx: DataFrame, as_of: str | dt.date | None = None) -> DataFrame
     )
 
 
-def rfm_scores(features: DataFrame) -> DataFrame:
+def rfm_scores(features: DataFrame, by: str | None = None) -> DataFrame:
     """Standardised recency, frequency and monetary and ``rfm_score = -r + f + m``.
 
-    Extra columns of ``features`` are kept.
+    Extra columns of ``features`` are kept.  With ``by``, buyers are compared
+    within each of its few values.
     """
     scaled = zscore_scale(
-        features, {"recency_days": "r_scaled", "frequency": "f_scaled", "monetary": "m_scaled"}
+        features, {"recency_days": "r_scaled", "frequency": "f_scaled", "monetary": "m_scaled"}, by
     )
     return scaled.withColumn("rfm_score", -F.col("r_scaled") + F.col("f_scaled") + F.col("m_scaled"))
 
 
-def _labels(cluster: Column, labels: list[str]) -> Column:
+def segment_name(cluster: Column, labels: list[str]) -> Column:
     expr = F.lit(None).cast("string")
     for i, label in reversed(list(enumerate(labels))):
         expr = F.when(cluster == i, F.lit(label)).otherwise(expr)
@@ -231,7 +232,7 @@ def user_segments(tx: DataFrame, as_of: str | dt.date | None = None) -> DataFram
         "frequency",
         F.round("monetary", 2).alias("monetary"),
         F.col("cluster_id").cast("long"),
-        _labels(F.col("cluster_id"), schemas.BUYER_SEGMENT_LABELS).alias("segment_label"),
+        segment_name(F.col("cluster_id"), schemas.BUYER_SEGMENT_LABELS).alias("segment_label"),
     )
 
 
@@ -255,7 +256,7 @@ def buyer_kmeans_segments(tx: DataFrame, as_of: str | dt.date | None = None) ->
     return clustered.join(F.broadcast(numbered), "_cluster").select(
         "user_id",
         F.col("cluster_id").cast("long"),
-        _labels(F.col("cluster_id"), schemas.BUYER_SEGMENT_LABELS).alias("segment_label"),
+        segment_name(F.col("cluster_id"), schemas.BUYER_SEGMENT_LABELS).alias("segment_label"),
     )
 
 

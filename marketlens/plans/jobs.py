@@ -22,14 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.operators import cleaning, cohorts, forecast, funnels, parcels, reports, runs, scoring, tastes, validation, visits
+from marketlens.operators import baskets, cleaning, cohorts, forecast, funnels, listings, migration, parcels, reports, runs, scoring, tastes, validation, visits
 from marketlens.plans import lake
 from marketlens.plans.warehouse import DEFAULT_BUCKETS, Warehouse
 from marketlens.session import run_dir
 from marketlens.sources import catalog
 from marketlens.sources.feeds import read_feed, read_typed, table_path
 from marketlens.sources.sinks import write_compact
-from marketlens.streaming import carts, decode, metrics, reconciliation, store
+from marketlens.streaming import carts, decode, metrics, reconciliation, retention, store
 
 log = logging.getLogger("marketlens.jobs")
 
@@ -261,6 +261,25 @@ def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.buyer_cohort_retention(cleaned(spark, data_dir, "transactions"))
 
 
+def buyer_segment_migration(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Buyers per pair of segments in one month and the next, scored from the cleaned lake; stores every month's segments."""
+    root = run_dir(spark, "migration")
+    path = f"{lake_dir.rstrip('/')}/transactions" if lake_dir else _lake_paths(spark, data_dir, root, ["transactions"])["transactions"]
+    stored = f"{root}/buyer_segments"
+    migration.monthly_segments(lake.read_clean(spark, path, "transactions")).write.partitionBy("month").parquet(stored)
+    return migration.segment_migration(spark.read.schema(migration.SEGMENTS).parquet(stored))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str, min_buyers: int = 3) -> DataFrame:
+    """Pairs of products that at least ``min_buyers`` buyers both bought, and how much more often than by chance."""
+    return baskets.products_bought_together(cleaned(spark, data_dir, "transactions"), min_buyers)
+
+
+def seller_tier_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing of each seller with its tier, its days and the completed sales of those days."""
+    return listings.seller_tier_history(raw_feed(spark, data_dir, "sellers"), cleaned(spark, data_dir, "transactions"))
+
+
 def seller_fulfilment(spark: SparkSession, data_dir: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Shipped, delivered and returned orders per seller, over transactions and shipments stored by transaction."""
     wh = Warehouse(spark, f"{run_dir(spark, 'fulfilment')}/warehouse", buckets)
@@ -478,6 +497,15 @@ def stream_hourly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.metric_store(spark, store_dir, metric_items(spark, data_dir))
 
 
+def live_metrics_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the stream into a live store that drops items without a write for 48 hours; return what is live at its end."""
+    root = run_dir(spark, "live")
+    live = retention.LiveMetrics(spark, f"{root}/store", metric_items(spark, data_dir))
+    live.start(store.event_stream(spark, table_path(data_dir, "stream_records")), f"{root}/checkpoint").awaitTermination()
+    live.remove_superseded()
+    return live.items()
+
+
 def metric_expiry(spark: SparkSession, data_dir: str, now: str = "2026-06-23T12:00:00Z") -> DataFrame:
     """Metric items still unexpired at ``now``."""
     return store.metric_expiry(metric_items(spark, data_dir), now)

@@ -117,6 +117,18 @@ def init_store(spark: SparkSession, store_dir: str) -> None:
     spark.createDataFrame([], DELTA_SCHEMA).write.mode("overwrite").parquet(f"{base}/snapshots/upto=-1")
 
 
+def unique_records(records: DataFrame, dedup_within: str | None = None) -> DataFrame:
+    """One record per ``sequence_number``, kept in streaming state.
+
+    By default the state is exact (every sequence number seen is kept).  With
+    ``dedup_within`` (e.g. ``"2 hours"``) the state is bounded by a watermark
+    on ``arrival_ts``: replays must arrive within that span of the original.
+    """
+    if dedup_within:
+        return records.withWatermark("arrival_ts", dedup_within).dropDuplicatesWithinWatermark(["sequence_number"])
+    return records.dropDuplicates(["sequence_number"])
+
+
 def start_metric_stream(
     records: DataFrame,
     store_dir: str,
@@ -126,20 +138,10 @@ def start_metric_stream(
     dedup_within: str | None = None,
     snapshot_every: int = SNAPSHOT_EVERY,
 ) -> StreamingQuery:
-    """Starts the streaming query that keeps the hourly metric store.
-
-    Records are deduplicated on ``sequence_number`` in streaming state.  By
-    default the state is exact (every sequence number seen is kept).  With
-    ``dedup_within`` (e.g. ``"2 hours"``) the state is bounded by a watermark
-    on ``arrival_ts``: replays must arrive within that span of the original.
-    """
+    """Starts the streaming query that keeps the hourly metric store, over :func:`unique_records`."""
     spark = records.sparkSession
     init_store(spark, store_dir)
-    if dedup_within:
-        unique = records.withWatermark("arrival_ts", dedup_within).dropDuplicatesWithinWatermark(["sequence_number"])
-    else:
-        unique = records.dropDuplicates(["sequence_number"])
-    writer = unique.writeStream.foreachBatch(MetricStoreWriter(store_dir, snapshot_every)).option(
+    writer = unique_records(records, dedup_within).writeStream.foreachBatch(MetricStoreWriter(store_dir, snapshot_every)).option(
         "checkpointLocation", checkpoint_dir
     )
     if processing_time:
