@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens import schemas
-from marketlens.operators import baskets, cleaning, cohorts, forecast, funnels, listings, migration, parcels, reports, runs, scoring, tastes, validation, visits
+from marketlens.operators import baskets, cleaning, cohorts, forecast, funnels, listings, migration, parcels, repeats, reports, runs, scoring, tastes, validation, visits
 from marketlens.plans import lake
 from marketlens.plans.warehouse import DEFAULT_BUCKETS, Warehouse
-from marketlens.session import run_dir
+from marketlens.session import materialize, run_dir
 from marketlens.sources import catalog
 from marketlens.sources.feeds import read_feed, read_typed, table_path
 from marketlens.sources.sinks import write_compact
@@ -261,6 +261,13 @@ def buyer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.buyer_cohort_retention(cleaned(spark, data_dir, "transactions"))
 
 
+def buyer_repeat_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each buyer orders again within 30 days, with a backtest; logs its quality beside the baselines."""
+    found = materialize(repeats.buyer_repeat_prediction(cleaned(spark, data_dir, "transactions")), "repeat-prediction")
+    log.info("buyer_repeat_prediction: %s", repeats.prediction_quality(found))
+    return found.drop("orders")
+
+
 def buyer_segment_migration(spark: SparkSession, data_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Buyers per pair of segments in one month and the next, scored from the cleaned lake; stores every month's segments."""
     root = run_dir(spark, "migration")
