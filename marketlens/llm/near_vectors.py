@@ -24,10 +24,11 @@ from marketlens.session import materialize
 
 MIN_COSINE = 0.95
 # Vectors that a cell owns on average; pivots are as many as that needs.
-CELL_VECTORS = 4096
+CELL_VECTORS = 16384
 # Vectors compared at once in a cell: bounds the memory of the product matrix.
-BLOCK = 1024
-SLACK = 1e-9
+BLOCK = 256
+# More than the rounding error of a distance taken from a cosine.
+SLACK = 1e-7
 
 
 def unit_rows(vectors: np.ndarray) -> np.ndarray:
@@ -43,14 +44,13 @@ def _matrix(column: pa.Array, width: int) -> np.ndarray:
 
 def _to_cells(batches: Iterator[pa.RecordBatch], pivots: np.ndarray, reach: float) -> Iterator[pa.RecordBatch]:
     """A row for the cell that owns each vector and for each other cell within ``reach``."""
-    apart = np.linalg.norm(pivots[:, None, :] - pivots[None, :, :], axis=2) if len(pivots) < 2048 else None
     for batch in batches:
         for start in range(0, batch.num_rows, BLOCK):
             part = batch.slice(start, BLOCK)
             near = unit_rows(_matrix(part.column(1), pivots.shape[1])) @ pivots.T
             home = near.argmax(axis=1)
             gap = near[np.arange(len(near)), home][:, None] - near
-            between = apart[home] if apart is not None else np.linalg.norm(pivots[home][:, None, :] - pivots[None, :, :], axis=2)
+            between = np.sqrt(np.maximum(2 - 2 * pivots[home] @ pivots.T, 0))
             row, cell = np.nonzero(gap <= (reach + SLACK) * between + SLACK)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(cell), pa.array(home[row] != cell), *(c.take(pa.array(row)) for c in part.columns)],
