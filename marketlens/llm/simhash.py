@@ -93,15 +93,31 @@ def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def near_groups(anchor: np.ndarray, prints: np.ndarray, max_bits: int) -> np.ndarray:
-    """Label of each row's group of near fingerprints; rows are sorted by anchor."""
-    groups, at, step = LocalGroups(len(anchor)), np.arange(len(anchor)), 1
-    while len(at):
-        at = at[at + step < len(anchor)]
-        at = at[anchor[at] == anchor[at + step]]
-        near = at[np.bitwise_count(prints[at] ^ prints[at + step]) <= max_bits]
-        if len(near):
-            groups.join(near, near + step)
-        step += 1
+    """Label of each row's group of near fingerprints; rows are sorted by anchor.
+
+    Many texts made from one template can meet at one anchor.  The 33 bits
+    outside its block are cut into one part more than may differ, so near
+    fingerprints agree in a part, and only those that do are compared.
+    """
+    groups = LocalGroups(len(anchor))
+    same = anchor[1:] == anchor[:-1]
+    met = np.flatnonzero(np.append(same, False) | np.append(False, same))
+    block, low = anchor[met] >> BLOCK_BITS, prints[met] & np.uint64((1 << BLOCK_BITS) - 1)
+    rest = np.where(block == 0, prints[met] >> np.uint64(BLOCK_BITS), low | prints[met] >> np.uint64(2 * BLOCK_BITS) << np.uint64(BLOCK_BITS))
+    cuts = np.linspace(0, 64 - BLOCK_BITS, max_bits + 2).astype(int)
+    for start, end in zip(cuts, cuts[1:]):
+        part = rest >> np.uint64(start) & np.uint64((1 << int(end - start)) - 1)
+        order = np.lexsort((part, anchor[met]))
+        row, new = met[order], np.ones(len(met), dtype=bool)
+        new[1:] = (np.diff(anchor[row]) != 0) | (np.diff(part[order]) != 0)
+        shelf, at, step = np.cumsum(new), np.arange(len(row)), 1
+        while len(at):
+            at = at[at + step < len(row)]
+            at = at[shelf[at] == shelf[at + step]]
+            near = at[np.bitwise_count(prints[row[at]] ^ prints[row[at + step]]) <= max_bits]
+            if len(near):
+                groups.join(row[near], row[near + step])
+            step += 1
     return groups.label
 
 
@@ -126,11 +142,7 @@ def _compare(batches: Iterator[pa.RecordBatch], max_bits: int) -> Iterator[pa.Re
 
 
 def linked_fingerprints(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """(a, b) links that connect all values of the long column ``print`` within ``max_bits`` (at most 3).
-
-    An anchor can't grow without bound: its fingerprints agree in a whole
-    block but for a few bits, and copies were collapsed to one value before.
-    """
+    """(a, b) links that connect all values of the long column ``print`` within ``max_bits`` (at most 3)."""
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"max_bits must be from 0 to {MAX_BITS}, got {max_bits}")
     sent = prints.select("print").distinct().mapInArrow(_spread, "anchor long, print long")

@@ -104,6 +104,21 @@ def test_every_pair_within_three_bits_meets_at_an_anchor():
         assert seen[0] & seen[1]
 
 
+def test_groups_at_an_anchor_equal_those_of_all_pairs():
+    rnd = np.random.default_rng(5)
+    for max_bits in [0, 1, 2, 3] * 40:
+        n = rnd.integers(0, 60)
+        anchor = np.sort(rnd.integers(0, 2, n) << 31 | rnd.integers(0, 3, n))
+        prints = rnd.integers(0, 1 << 63, 3, dtype=np.uint64)[rnd.integers(0, 3, n)]
+        for _ in range(3):
+            prints = prints ^ np.uint64(1) << rnd.integers(0, 64, n, dtype=np.uint64)
+        near = (anchor[:, None] == anchor) & (np.bitwise_count(prints[:, None] ^ prints) <= max_bits)
+        group = np.arange(n)
+        for _ in range(n):
+            group = np.array([group[row].min() for row in near], dtype=int)
+        assert simhash.near_groups(anchor, prints, max_bits).tolist() == group.tolist()
+
+
 def test_best_fit_decreasing_equals_one_piece_at_a_time():
     for seed in range(60):
         rnd = random.Random(seed)
