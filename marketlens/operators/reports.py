@@ -183,11 +183,20 @@ def top_sellers(tx: DataFrame, sellers: DataFrame, n: int = 10) -> DataFrame:
     return ranked.orderBy(F.col("total_revenue").desc(), F.col("seller_id").asc()).limit(n)
 
 
+def _with_sellers(per_category: DataFrame, tx: DataFrame, name: str) -> DataFrame:
+    """``per_category`` with the distinct sellers of each category as ``name``.
+
+    Counting two columns' distinct values in one aggregate sends every row several
+    times; here both are small aggregates of the same rows, one row per category.
+    """
+    sellers = tx.groupBy(F.col("category").alias("_of")).agg(F.count_distinct("seller_id").alias(name))
+    return per_category.join(sellers, F.col("category").eqNullSafe(F.col("_of"))).drop("_of")
+
+
 def category_performance(tx: DataFrame) -> DataFrame:
     """Orders, sellers, buyers, GMV, order-value mean/min/max and completion per category."""
     agg = tx.groupBy("category").agg(
         F.count(F.lit(1)).alias("total_orders"),
-        F.count_distinct("seller_id").alias("unique_sellers"),
         F.count_distinct("buyer_id").alias("unique_buyers"),
         F.sum("total_amount").alias("total_gmv"),
         F.count(F.lit(1)).alias("_rows"),
@@ -195,7 +204,7 @@ def category_performance(tx: DataFrame) -> DataFrame:
         F.max("total_amount").alias("max_order_value"),
         _completed_gmv().alias("_completed"),
     )
-    return agg.select(
+    return _with_sellers(agg, tx, "unique_sellers").select(
         "category",
         F.col("total_orders").cast("long"),
         F.col("unique_sellers").cast("long"),
@@ -215,10 +224,9 @@ def view_category_performance(tx: DataFrame) -> DataFrame:
         F.count_distinct("buyer_id").alias("unique_buyers"),
         F.sum("total_amount").alias("gmv"),
         F.count(F.lit(1)).alias("_rows"),
-        F.count_distinct("seller_id").alias("seller_count"),
         _completed_gmv().alias("_completed"),
     )
-    return agg.select(
+    return _with_sellers(agg, tx, "seller_count").select(
         "category",
         F.col("order_count").cast("long"),
         F.col("unique_buyers").cast("long"),

@@ -48,18 +48,20 @@ FROM (SELECT seller_id, count(*) AS total_transactions,
 JOIN lake.sellers s ON t.seller_id = s.seller_id
 """
 
+# Buyers and sellers are counted apart: two distinct counts in one aggregate would send every row several times.
 VIEW_CATEGORY_PERFORMANCE_SQL = """
-SELECT category,
-       CAST(count(*) AS BIGINT) AS order_count,
-       CAST(count(DISTINCT buyer_id) AS BIGINT) AS unique_buyers,
-       CAST(sum(total_amount) AS DECIMAL(22,2)) AS gmv,
-       CAST(sum(total_amount) AS DOUBLE) / count(*) AS aov,
-       CAST(count(DISTINCT seller_id) AS BIGINT) AS seller_count,
-       CAST(CASE WHEN sum(total_amount) <> 0 THEN
-            (coalesce(sum(CASE WHEN status = 'COMPLETED' THEN total_amount END), 0) * 20000 + sum(total_amount))
-            div (sum(total_amount) * 2) END AS DOUBLE) / 100 AS completion_rate_pct
-FROM lake.transactions
-GROUP BY category
+SELECT t.category,
+       CAST(t.n AS BIGINT) AS order_count,
+       CAST(t.buyers AS BIGINT) AS unique_buyers,
+       CAST(t.gmv AS DECIMAL(22,2)) AS gmv,
+       CAST(t.gmv AS DOUBLE) / t.n AS aov,
+       CAST(s.sellers AS BIGINT) AS seller_count,
+       CAST(CASE WHEN t.gmv <> 0 THEN (t.completed * 20000 + t.gmv) div (t.gmv * 2) END AS DOUBLE) / 100 AS completion_rate_pct
+FROM (SELECT category, count(*) AS n, count(DISTINCT buyer_id) AS buyers, sum(total_amount) AS gmv,
+             coalesce(sum(CASE WHEN status = 'COMPLETED' THEN total_amount END), 0) AS completed
+      FROM lake.transactions GROUP BY category) t
+JOIN (SELECT category, count(DISTINCT seller_id) AS sellers FROM lake.transactions GROUP BY category) s
+  ON t.category <=> s.category
 """
 
 VIEW_PROVINCE_HEATMAP_SQL = """

@@ -40,7 +40,11 @@ def utc_hour_text(ts: Column) -> Column:
 
 
 def with_payload(records: DataFrame) -> DataFrame:
-    """Adds ``_reason`` (null when decodable) and the parsed payload ``_p``."""
+    """Adds ``_reason`` (null when decodable) and the parsed payload ``_p``.
+
+    An object that names a field twice is ambiguous and counts as ``not_json``.
+    A number as user id is its shortest text: ``1.0`` and ``1`` are one user.
+    """
     data = F.col("data")
     raw = F.try_to_binary(data, F.lit("base64"))
     text = raw.cast("string")

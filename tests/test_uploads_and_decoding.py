@@ -100,3 +100,11 @@ def test_orders_are_counted_without_copying_rows(spark):
     tx = spark.createDataFrame([], schemas.TRANSACTIONS)
     plan = reports.province_share(tx)._jdf.queryExecution().optimizedPlan().toString()
     assert "Expand" not in plan
+
+
+def test_repeated_fields_and_numbers_as_user_ids(spark):
+    # Payloads made up for the test.
+    payloads = ['{"user_id": "a", "user_id": "b"}', '{"user_id": 1.0}', '{"user_id": 1}', '{"user_id": "1.0"}']
+    rows = [(str(n), "k", dt.datetime(2026, 6, 25), base64.b64encode(p.encode()).decode()) for n, p in enumerate(payloads)]
+    split = decode.split_records(spark.createDataFrame(rows, schemas.STREAM_RECORDS))
+    assert [(r.reason, r.user_id) for r in split.orderBy("sequence_number").collect()] == [("not_json", "unknown"), (None, "1"), (None, "1"), (None, "1.0")]
