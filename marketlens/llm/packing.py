@@ -22,12 +22,15 @@ from pyspark.sql import functions as F
 from pyspark import TaskContext
 
 from marketlens.llm.tokens import encoder
+from marketlens.llm.workers import batches_of, free_unused
 from marketlens.session import materialize
 
 WINDOW_TOKENS = 2048
 END_ID = 1
 # Pieces a worker sends at once.
 SENT_PIECES = 512
+# Documents a worker receives at once.
+READ_DOCUMENTS = 1000
 
 PIECES = ("doc_id long, start long, length int, doc_tokens long, ids binary, ids_crc32 long, part int, nth long")
 PLAN = "length int, low long, high long, per_window long, first_window long, used long"
@@ -107,6 +110,7 @@ def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, window: int, end_id:
 
     def pieces() -> Iterator[tuple]:
         for batch in batches:
+            free_unused()
             for name, text in zip(*batch.columns):
                 ids = model.encode(text.as_py() or "") + end
                 for at in range(0, len(ids), 4 * window):
@@ -132,7 +136,8 @@ def pack_documents(docs: DataFrame, tokenizer: str, window: int = WINDOW_TOKENS,
     spark = docs.sparkSession
     pieces = docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         partial(_cut, tokenizer=tokenizer, window=window, end_id=end_id), PIECES)
-    pieces = materialize(pieces, "pieces")
+    with batches_of(spark, READ_DOCUMENTS):
+        pieces = materialize(pieces, "pieces")
     # Ranks go on from one written partition to the next.
     counted = pieces.groupBy("length", "part").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1))

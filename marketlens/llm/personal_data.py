@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.rows import keyed_rows, same_row
+from marketlens.llm.workers import free_unused
 from marketlens.session import materialize
 
 # Kinds in the order in which spans are listed; the first four have exact formats.
@@ -164,6 +165,7 @@ def following(text: Column, patterns: list[str]) -> Column:
 
     @F.arrow_udf("array<struct<start:long,end:long,value:string,patterns:array<string>>>")
     def of(texts: pa.Array) -> pa.Array:
+        free_unused()
         value = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("value", pa.string()), ("patterns", pa.list_(pa.string()))])
         return pa.array([followers(t, wanted, anchors) for t in texts.to_pylist()], pa.list_(value))
 
@@ -179,6 +181,7 @@ def scanned(text: Column) -> Column:
 
     @F.arrow_udf(SCANNED)
     def of(texts: pa.Array) -> pa.Array:
+        free_unused()
         span = pa.struct([("kind", pa.int32()), ("start", pa.int64()), ("end", pa.int64())])
         value = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("kind", pa.int32()), ("value", pa.string()), ("patterns", pa.list_(pa.string()))])
         found = [scan(t) for t in texts.to_pylist()]
@@ -275,6 +278,7 @@ def redact_personal_data(docs: DataFrame) -> DataFrame:
 
     @F.arrow_udf("string")
     def clean(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        free_unused()
         return pa.array([t if t is None or not s else redact(t, s) for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
 
     rows = keyed_rows(docs)

@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.workers import free_unused
+
 # Labelled documents that a model learns from at most.
 SAMPLE_DOCUMENTS = 20_000
 THRESHOLD = 0.3
@@ -133,6 +135,7 @@ def quality_score(text: Column, model: TreeArrays) -> Column:
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
+        free_unused()
         rows = np.array([statistics(t) for t in texts.to_pylist()], dtype=np.float64)
         return pa.array(model.score(rows) if len(rows) else [], pa.float64())
 

@@ -27,6 +27,7 @@ from xxhash import xxh64_digest
 
 from marketlens.llm.components import LocalGroups, connected_components
 from marketlens.llm.rows import keyed_rows, same_row
+from marketlens.llm.workers import free_unused
 from marketlens.session import materialize
 
 SHINGLE_WORDS = 3
@@ -57,6 +58,7 @@ def fingerprint_column(text: Column, width: int = SHINGLE_WORDS) -> Column:
 
     @F.arrow_udf("long")
     def of(texts: pa.Array) -> pa.Array:
+        free_unused()
         found = [fingerprint(t, width) for t in texts.cast(pa.binary()).to_pylist()]
         return pa.array(np.array(found, dtype=np.uint64).view(np.int64))
 
