@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +42,9 @@ def predicted(learned: DataFrame, asked: DataFrame) -> DataFrame:
         return asked.withColumn("probability", F.lit((seen.again + 1) / (seen.n + 2)))
     vectors = VectorAssembler(inputCols=HABITS, outputCol="features")
     model = LogisticRegression(labelCol="label", regParam=STEADINESS).fit(vectors.transform(learned.withColumn("label", F.col("ordered").cast("double"))))
-    return model.transform(vectors.transform(asked)).withColumn("probability", vector_to_array("probability")[1])
+    # A fitted model refers to its session, which can't be sent to tasks once it observes metrics; its weights can.
+    odds = sum(F.col(name) * F.lit(float(weight)) for name, weight in zip(HABITS, model.coefficients)) + F.lit(float(model.intercept))
+    return asked.withColumn("probability", 1 / (1 + F.exp(-odds)))
 
 
 def buyer_repeat_prediction(tx: DataFrame, horizon: int = HORIZON_DAYS) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from marketlens.operators import repeats
@@ -49,6 +50,16 @@ def test_regular_buyers_stand_out_and_later_days_tell_the_backtest_nothing(spark
     assert tested(found) == pytest.approx(tested(fewer))
 
 
+def test_predictions_work_in_a_session_that_observed_metrics(spark):
+    seen = Observation("seen")
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get["n"] == 3
+    rows = [(f"often{n}", day) for n in range(20) for day in range(n % 7, 119, 7)] + [(f"once{n}", n) for n in range(100)]
+    found = repeats.buyer_repeat_prediction(_orders(spark, rows)).collect()
+    assert {r.user_id for r in found if r.ordered is None} == {u for u, _ in rows}
+    assert all((r.probability > 0.8) == r.user_id.startswith("often") for r in found)
+
+
 def test_short_histories_and_none(spark):
     assert [(r.user_id, r.probability, r.ordered) for r in repeats.buyer_repeat_prediction(_orders(spark, [("u", 3), ("u", 3)])).collect()] == [("u", 0.5, None)]
     nothing = repeats.buyer_repeat_prediction(_orders(spark, []))
