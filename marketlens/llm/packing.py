@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark import TaskContext
 
-from marketlens.llm.tokens import encoder
+from marketlens.llm.tokens import ENCODING, encoder
 from marketlens.llm.workers import batches_of, free_unused
 from marketlens.session import materialize
 
@@ -110,7 +110,7 @@ def _cut(batches: Iterator[pa.RecordBatch], tokenizer: str, window: int, end_id:
 
     def pieces() -> Iterator[tuple]:
         for batch in batches:
-            free_unused()
+            free_unused(ENCODING)
             for name, text in zip(*batch.columns):
                 ids = model.encode(text.as_py() or "") + end
                 for at in range(0, len(ids), 4 * window):

@@ -15,6 +15,10 @@ from functools import lru_cache
 
 from tokenizers import Tokenizer
 
+from marketlens.llm.workers import KEPT
+
+# This work's name among those that keep something in a worker.
+ENCODING = "encoding"
 TOKENIZER_FILE = "byte_bpe_50k.json"
 # Where a text may be cut without changing its ids.
 PIECE_GAP = re.compile(r"(?<=\S) (?=\S)")
@@ -109,6 +113,7 @@ class PieceEncoder:
 
 @lru_cache(maxsize=2)
 def encoder(path: str) -> PieceEncoder:
-    """The worker's encoder for the tokenizer file at ``path``."""
+    """The worker's encoder for the tokenizer file at ``path``, kept until the worker does other work."""
+    KEPT[ENCODING] = encoder.cache_clear
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return PieceEncoder(path)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -11,8 +11,18 @@ from pyspark.sql import SparkSession
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
-def free_unused() -> None:
-    """Give back what Arrow keeps of earlier batches and stages, often more than 100 MB with long texts."""
+# What kinds of work keep in this worker from task to task, and how each is dropped.
+KEPT: dict[str, Callable[[], object]] = {}
+
+
+def free_unused(work: str | None = None) -> None:
+    """Give back what Arrow keeps of earlier batches and stages, often more than 100 MB with long texts.
+
+    Also drops what other kinds of work than ``work`` have kept: a worker that
+    does something else now may not come back to them for long.
+    """
+    for other in [name for name in KEPT if name != work]:
+        KEPT.pop(other)()
     pa.default_memory_pool().release_unused()
 
 
