@@ -39,45 +39,56 @@ def utc_hour_text(ts: Column) -> Column:
     return F.lpad(hour.cast("string"), 2, "0")
 
 
+def _once(records: DataFrame, name: str, value: Column) -> DataFrame:
+    """Adds ``value`` as ``name``, computed once a row however often later columns and filters use it.
+
+    The optimizer writes a plain column out wherever it is used, so a payload
+    would be parsed again for each use; what a generator returns stays as it is.
+    """
+    return records.withColumn(name, F.explode(F.array(value)))
+
+
 def with_payload(records: DataFrame) -> DataFrame:
-    """Adds ``_reason`` (null when decodable) and the parsed payload ``_p``.
+    """Adds ``_reason`` (null when decodable), the payload's texts ``_p`` and its typed values ``_v``.
 
     An object that names a field twice is ambiguous and counts as ``not_json``.
     A number as user id is its shortest text: ``1.0`` and ``1`` are one user.
     """
-    data = F.col("data")
-    raw = F.try_to_binary(data, F.lit("base64"))
+    data, raw, parsed = F.col("data"), F.col("_raw"), F.col("_parsed")
     text = raw.cast("string")
-    # A strict parser reads the values, so numbers keep all their digits.
-    parsed = F.try_parse_json(F.when(F.is_valid_utf8(text), text))
-    payload = F.struct(*[F.try_variant_get(parsed, f"$.{name}", "string").alias(name) for name in PAYLOAD_FIELDS])
     is_b64 = data.rlike(BASE64_RE) & raw.isNotNull()
     is_utf8 = F.is_valid_utf8(text)
+    read = _once(records, "_raw", F.try_to_binary(data, F.lit("base64")))
+    # A strict parser reads the values, so numbers keep all their digits.
+    read = _once(read, "_parsed", F.try_parse_json(F.when(is_utf8, text)))
+    payload = F.struct(*[F.try_variant_get(parsed, f"$.{name}", "string").alias(name) for name in PAYLOAD_FIELDS])
+    read = _once(read, "_p", payload)
+    ts_text, amount_text = F.col("_p.event_timestamp"), F.col("_p.amount")
+    read = _once(read, "_v", F.struct(
+        wall_clock_timestamp(ts_text).alias("event_ts"), amount_text.try_cast("decimal(18,2)").alias("amount")))
     # The parser stops after the first value: as an array's only element nothing can follow it.
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     is_object = parsed.isNotNull() & alone & text.rlike(r"(?s)^\s*\{.*\}\s*\z")
-    ts_text = payload.getField("event_timestamp")
-    amount_text = payload.getField("amount")
     reason = (
         F.when(~is_b64, F.lit("not_base64"))
         .when(~is_utf8, F.lit("not_utf8"))
         .when(~F.coalesce(is_object, F.lit(False)), F.lit("not_json"))
-        .when(ts_text.isNotNull() & wall_clock_timestamp(ts_text).isNull(), F.lit("bad_timestamp"))
-        .when(amount_text.isNotNull() & amount_text.try_cast("decimal(18,2)").isNull(), F.lit("bad_amount"))
+        .when(ts_text.isNotNull() & F.col("_v.event_ts").isNull(), F.lit("bad_timestamp"))
+        .when(amount_text.isNotNull() & F.col("_v.amount").isNull(), F.lit("bad_amount"))
     )
-    return records.withColumn("_p", F.when(is_b64 & is_utf8, payload)).withColumn("_reason", reason)
+    readable = is_b64 & is_utf8
+    return _once(read, "_reason", reason).withColumns({name: F.when(readable, F.col(name)) for name in ("_p", "_v")}).drop("_raw", "_parsed")
 
 
 def _decoded_columns() -> list[Column]:
-    p = F.col("_p")
-    ts_text = p.getField("event_timestamp")
-    event_ts = F.coalesce(wall_clock_timestamp(ts_text), F.col("arrival_ts"))
+    p, values = F.col("_p"), F.col("_v")
+    event_ts = F.coalesce(values.getField("event_ts"), F.col("arrival_ts"))
     return [
         F.col("sequence_number"),
         F.col("arrival_ts"),
         F.coalesce(p.getField("event_type"), F.lit(DEFAULT_EVENT_TYPE)).alias("event_type"),
         F.coalesce(p.getField("user_id"), F.lit(DEFAULT_USER)).alias("user_id"),
-        F.coalesce(p.getField("amount").try_cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)")).alias("amount"),
+        F.coalesce(values.getField("amount"), F.lit(0).cast("decimal(18,2)")).alias("amount"),
         event_ts.alias("event_ts"),
         utc_date_text(event_ts).alias("event_date"),
         utc_hour_text(event_ts).alias("event_hour"),

@@ -20,3 +20,8 @@ def test_categories_are_counted_without_repeating_rows(spark, odd_dir, report):
 def test_published_categories_equal_the_report(spark, odd_dir):
     rows = lambda df: sorted(map(str, df.collect()))
     assert rows(jobs.view_category_performance(spark, odd_dir)) == rows(reports.view_category_performance(jobs.cleaned(spark, odd_dir, "transactions")))
+
+
+def test_stream_payloads_are_parsed_once_a_record(spark, data_dir):
+    plan = jobs.late_stream_events(spark, data_dir)._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("parsejson") == 1 and plan.count("unbase64") == 1
