@@ -18,7 +18,7 @@ import logging
 from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.operators.scaling import global_rank
@@ -87,12 +87,14 @@ def ranked_sellers(learned: DataFrame, taste_of: DataFrame, steady: int = 0) ->
 
 def unknown_sellers(learned: DataFrame, taste_of: DataFrame, ranked: DataFrame, top: int = TOP) -> DataFrame:
     """The first ``top`` sellers of each buyer's taste that the buyer hasn't bought from."""
-    counts = learned.groupBy("user_id").agg(F.count(F.lit(1)).alias("known")).join(taste_of, "user_id")
-    # Among so many places there are enough new sellers.
-    places = counts.select("user_id", "taste", F.explode(F.sequence(F.lit(1).cast("long"), F.col("known") + top)).alias("place"))
-    new = places.join(ranked, ["taste", "place"]).join(learned, ["user_id", "seller_id"], "left_anti")
-    rank = F.row_number().over(Window.partitionBy("user_id").orderBy("place"))
-    return new.withColumn("rank", rank).filter(F.col("rank") <= top).select("user_id", "rank", "seller_id", "score")
+    most = learned.groupBy("user_id").count().agg(F.max("count")).first()[0] or 0
+    # Among so many places every buyer finds enough new sellers. They are few, so purchases needn't be sent to them.
+    near = materialize(ranked.filter(F.col("place") <= most + top), "places")
+    known = learned.select("user_id", "seller_id").join(taste_of, "user_id").join(near.select("taste", "seller_id", "place"), ["taste", "seller_id"], "left")
+    known = known.groupBy("user_id", "taste").agg(F.count(F.lit(1)).alias("n"), F.collect_list("place").alias("places"))
+    new = F.slice(F.array_except(F.sequence(F.lit(1).cast("long"), F.col("n") + top), "places"), 1, top)
+    new = known.select("user_id", "taste", F.posexplode(new).alias("before", "place"))
+    return new.join(near, ["taste", "place"]).select("user_id", (F.col("before") + 1).alias("rank"), "seller_id", "score")
 
 
 def most_bought_sellers(learned: DataFrame, top: int = TOP) -> DataFrame:
@@ -124,5 +126,7 @@ def buyer_seller_recommendations(learned: DataFrame, top: int = TOP, strengths:
 
 def hit_share(recommended: DataFrame, held_out: DataFrame) -> float:
     """Share of held-out sellers that are among their buyer's recommendations."""
-    hits = held_out.join(recommended.select("user_id", "seller_id"), ["user_id", "seller_id"], "left_semi").count()
+    # Recommendations are made buyer by buyer and stay where they are.
+    found = recommended.groupBy("user_id").agg(F.collect_set("seller_id").alias("found"))
+    hits = held_out.join(found, "user_id").filter(F.array_contains("found", F.col("seller_id"))).count()
     return hits / max(1, held_out.count())
