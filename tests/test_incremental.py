@@ -83,6 +83,40 @@ def test_a_load_that_stopped_half_way_is_completed(spark, loaded):
     assert as_bag(store.transactions().drop("etl_timestamp").collect()) == expected
 
 
+def test_many_batches_share_one_summary_and_only_repeated_ids_are_compared(spark, tmp_path, monkeypatch):
+    summaries, compared = [], []
+    summary, merged = reports.daily_summary, incremental.TransactionLake._merged
+
+    def counted(store, new, repeated):
+        compared.append(repeated.count())
+        return merged(store, new, repeated)
+
+    monkeypatch.setattr(reports, "daily_summary", lambda *a: summaries.append(a) or summary(*a))
+    monkeypatch.setattr(incremental.TransactionLake, "_merged", counted)
+    shipments = spark.createDataFrame([], schemas.SHIPMENTS)
+    batches = [(str(i), _upload(tmp_path / str(i), rows)) for i, rows in enumerate(BATCHES)]
+    store = incremental.load_batches(spark, batches, shipments, str(tmp_path / "lake"))
+    # b, c and n come again in the second batch.
+    assert (len(summaries), compared) == (1, [0, 3])
+    assert as_bag(store.summary().collect()) == as_bag(summary(store.transactions(), shipments).collect())
+
+
+def test_a_summary_that_was_not_reached_follows_with_the_next_load(spark, loaded, tmp_path):
+    store, shipments, paths = loaded
+    assert store.merge("late", _upload(tmp_path / "late", [_row("e", "2026-01-01")]))
+    assert not store.load("two", paths[1], shipments)
+    assert as_bag(store.summary().collect()) == as_bag(reports.daily_summary(store.transactions(), shipments).collect())
+
+
+def test_a_day_that_grows_often_keeps_few_files(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(incremental, "MOST_FILES", 1)
+    store = incremental.TransactionLake(spark, str(tmp_path / "lake"))
+    for i in range(4):
+        store.merge(str(i), _upload(tmp_path / str(i), [_row(f"{i}{j}", "2026-01-01") for j in range(3)]))
+        assert len(_files(tmp_path / "lake/transactions", "2026-01-01")) <= 2
+    assert store.transactions().count() == 12
+
+
 def test_csv_values_arrive_as_written(spark, tmp_path):
     names = ['Toko "Maju", Jaya', "back\\slash\\", '"', 'ends with \\"', " padded ", "a,b", ""]
     rows = [_row(str(i), "2026-01-01", category=n) for i, n in enumerate(names)]
